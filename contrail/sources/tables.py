@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.session import scratch_root
 
-DEFAULT_LAYERS = {"bronze": "bronze", "silver": "silver", "gold": "gold"}
+DEFAULT_LAYERS = {"bronze": "bronze", "silver": "silver", "gold": "gold", "quarantine": "quarantine"}
 
 
 def quote_ident(name: str) -> str:
