@@ -115,9 +115,12 @@ def build_dim_date(flights: DataFrame) -> DataFrame:
 
 
 def build_fact_flights(
-    flights: DataFrame, dates: DataFrame, carriers: DataFrame, airports: DataFrame
+    flights: DataFrame, dates: DataFrame, carriers: DataFrame, airports: DataFrame, keep=()
 ) -> DataFrame:
-    """One row per silver flight: content hash key, four dimension keys and ten measures."""
+    """One row per silver flight: content hash key, four dimension keys and ten measures.
+
+    ``keep`` names extra flight columns to carry after the fact columns.
+    """
     keyed = flights.withColumn("flight_key", hash_key(flight_key_parts()))
     with_date = lookup_by_expr(keyed, dates, flight_date(), "flight_date", {"date_sk": "date_sk"})
     with_carrier = lookup(with_date, carriers, {"carrier": "carrier_code"}, {"carrier_code": "carrier_code"})
@@ -135,6 +138,7 @@ def build_fact_flights(
         F.col("origin_airport_sk"),
         F.col("dest_airport_sk"),
         *FACT_MEASURES,
+        *keep,
     )
 
 
