@@ -28,6 +28,7 @@ from contrail.plans.silver import (
     map_airports,
     silver_flights_frame,
     type_flights,
+    typed_raw_flights,
 )
 from contrail.sources.raw import FLIGHT_TEXT_COLUMNS, read_raw_flights
 from contrail.sources.tables import Warehouse
@@ -163,7 +164,7 @@ def unparseable_values(spark: SparkSession, source: str) -> DataFrame:
 
 def typed_filtered_flights(spark: SparkSession, source: str) -> DataFrame:
     """Bronze flights cast and filtered as silver does, before deduplication."""
-    return date_rule_filter(type_flights(bronze_frames(spark, source)["flights"]))
+    return date_rule_filter(typed_raw_flights(spark, source))
 
 
 def duplicate_keys(filtered: DataFrame) -> DataFrame:
@@ -221,7 +222,7 @@ def late_delivery(typed: DataFrame) -> DataFrame:
 
 
 def late_rows_by_drop(spark: SparkSession, source: str) -> DataFrame:
-    return late_delivery(type_flights(bronze_frames(spark, source)["flights"]))
+    return late_delivery(typed_raw_flights(spark, source))
 
 
 # --- links to dimensions ----------------------------------------------------------

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.parsing import parse_double, parse_int
-from contrail.functions.text import trim_spaces
+from contrail.functions.text import NULL_MARKERS, null_if_marker, trim_spaces
 from contrail.operators.clean import (
     cast_columns,
     deduplicate,
@@ -15,6 +15,7 @@ from contrail.operators.clean import (
     select_renamed,
 )
 from contrail.plans.bronze import BRONZE_TABLES, bronze_frames, publish_bronze
+from contrail.sources.raw import read_raw_flights
 from contrail.sources.tables import Warehouse
 
 # Typed columns of silver flights; all others pass through as text.
@@ -36,6 +37,30 @@ def type_flights(bronze: DataFrame, strict: bool = False) -> DataFrame:
     return cast_columns(bronze, FLIGHT_TYPES, strict)
 
 
+def type_raw_flights(raw: DataFrame, markers=NULL_MARKERS) -> DataFrame:
+    """Raw flight text straight to typed columns; equal to ``type_flights(normalize_nulls(raw))``.
+
+    Integer parsing never accepts a null marker, so int columns are parsed
+    from the raw text directly; double columns drop markers first (because
+    'NaN' is a marker); text columns only drop markers. Each column is
+    evaluated once, which keeps the projection small enough for Spark's
+    generated code.
+    """
+    exprs = []
+    for f in raw.schema.fields:
+        c = F.col(f.name)
+        kind = FLIGHT_TYPES.get(f.name)
+        if kind == "int":
+            exprs.append(parse_int(c).alias(f.name))
+        elif kind == "double":
+            exprs.append(parse_double(null_if_marker(c, markers)).alias(f.name))
+        elif f.dataType.typeName() == "string":
+            exprs.append(null_if_marker(c, markers).alias(f.name))
+        else:
+            exprs.append(c)
+    return raw.select(*exprs)
+
+
 def date_rule_filter(typed: DataFrame) -> DataFrame:
     """Rows with a year and with month 1-12 and day 1-31; impossible dates stay."""
     return require_between(require_not_null(typed, ["year"]), DATE_BOUNDS)
@@ -78,18 +103,24 @@ def clean_airports(bronze: DataFrame) -> DataFrame:
     return deduplicate(require_not_null(map_airports(bronze), ["faa"]), ["faa"])
 
 
+def typed_raw_flights(spark: SparkSession, source: str) -> DataFrame:
+    """Flights of a source folder, markers removed and numbers parsed, before any filter."""
+    return type_raw_flights(read_raw_flights(spark, source))
+
+
 def silver_frames(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     """The three silver tables built lazily from a source folder."""
     b = bronze_frames(spark, source)
     return {
-        "flights": clean_flights(b["flights"]),
+        "flights": deduplicate(date_rule_filter(typed_raw_flights(spark, source)), FLIGHT_KEY),
         "airlines": clean_airlines(b["airlines"]),
         "airports": clean_airports(b["airports"]),
     }
 
 
 def silver_flights_frame(spark: SparkSession, source: str) -> DataFrame:
-    return clean_flights(bronze_frames(spark, source)["flights"])
+    """Silver flights built lazily from a source folder."""
+    return deduplicate(date_rule_filter(typed_raw_flights(spark, source)), FLIGHT_KEY)
 
 
 def _publish(spark: SparkSession, source: str, name: str, warehouse: Warehouse | None) -> DataFrame:
