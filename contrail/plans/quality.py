@@ -27,7 +27,6 @@ from contrail.plans.silver import (
     date_rule_filter,
     map_airports,
     silver_flights_frame,
-    type_flights,
     typed_raw_flights,
 )
 from contrail.sources.raw import FLIGHT_TEXT_COLUMNS, read_raw_flights
