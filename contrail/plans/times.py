@@ -98,20 +98,22 @@ def utc_flight_times(spark: SparkSession, source: str) -> DataFrame:
 def rotation_breaks(times: DataFrame) -> DataFrame:
     """Per tail: legs, breaks (next leg not leaving from the previous leg's destination), first/last departure.
 
-    Pairs are found in two bounded steps: consecutive legs within one UTC
-    day of one tail, then the last leg of each active day against the first
-    leg of the tail's next active day.
+    Pairs are found in two bounded steps: consecutive legs within one hour
+    of one tail (by scheduled departure), then the last leg of each active
+    hour against the first leg of the tail's next active hour. Even a tail
+    number that holds a large share of all rows splits into hour buckets,
+    and the second step sees one row per active hour.
     """
     legs = times.filter(
         F.col("tailnum").isNotNull() & F.col("dep_time").isNotNull() & F.col("sched_dep_utc").isNotNull()
-    ).withColumn("_day", utc_date(F.col("sched_dep_utc")))
+    ).withColumn("_bucket", F.floor(F.unix_seconds(F.col("sched_dep_utc")) / 3600))
     order = ["sched_dep_utc", "origin", "dest", "carrier", "flight"]
-    w = Window.partitionBy("tailnum", "_day").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    w = Window.partitionBy("tailnum", "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     prev_dest = F.lag("dest").over(w)
     is_break = F.when(F.row_number().over(w) > 1, F.coalesce(F.col("origin") != prev_dest, F.lit(True)))
     marked = legs.withColumn("_break", is_break)
     packed = F.struct(*[F.col(c) for c in order])
-    daily = marked.groupBy("tailnum", "_day").agg(
+    per_hour = marked.groupBy("tailnum", "_bucket").agg(
         F.count(F.lit(1)).alias("_legs"),
         F.sum(F.when(F.col("_break"), 1).otherwise(0)).alias("_breaks"),
         F.min(F.struct(packed.alias("k"), F.col("origin").alias("v"))).alias("_first"),
@@ -119,11 +121,11 @@ def rotation_breaks(times: DataFrame) -> DataFrame:
         F.min("sched_dep_utc").alias("_lo"),
         F.max("sched_dep_utc").alias("_hi"),
     )
-    wd = Window.partitionBy("tailnum").orderBy("_day")
+    wd = Window.partitionBy("tailnum").orderBy("_bucket")
     prev_last = F.lag(F.col("_last.v")).over(wd)
     boundary = F.when(F.row_number().over(wd) > 1, F.coalesce(F.col("_first.v") != prev_last, F.lit(True)))
-    days = daily.withColumn("_boundary", F.when(boundary, 1).otherwise(0))
-    return days.groupBy("tailnum").agg(
+    buckets = per_hour.withColumn("_boundary", F.when(boundary, 1).otherwise(0))
+    return buckets.groupBy("tailnum").agg(
         F.sum("_legs").cast("bigint").alias("legs"),
         (F.sum("_breaks") + F.sum("_boundary")).cast("bigint").alias("breaks"),
         F.min("_lo").alias("first_dep_utc"),
