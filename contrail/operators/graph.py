@@ -8,6 +8,8 @@ only driver-side result is one number (how much changed).
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,10 +18,12 @@ def _vertices(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("v")).union(edges.select(F.col("dst").alias("v"))).distinct()
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame | None = None, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """``(v, component)``: the smallest vertex reachable through edges in either direction.
 
-    Min-label propagation; the number of rounds is the graph's diameter.
+    Each round a vertex takes the smallest label among its neighbours and then
+    the label of the vertex its label names, so labels travel twice as far each
+    round. Rounds go on until no label changes.
     """
     verts = (vertices if vertices is not None else _vertices(edges)).checkpoint()
     und = (
@@ -30,27 +34,26 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, ma
         .checkpoint()
     )
     labels = verts.select("v", F.col("v").alias("label"))
-    for _ in range(max_rounds):
+    while True:
         offers = und.join(labels, und["src"] == labels["v"]).groupBy(und["dst"].alias("v")).agg(F.min("label").alias("_offer"))
-        new = labels.join(offers, "v", "left").select("v", F.least("label", F.coalesce("_offer", "label")).alias("label"))
-        new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "v").filter(F.col("label") != F.col("_old")).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+        near = labels.join(offers, "v", "left").select("v", F.col("label").alias("_old"), F.least("label", "_offer").alias("_near"))
+        ahead = labels.select(F.col("v").alias("_near"), F.col("label").alias("_far"))
+        step = near.join(ahead, "_near", "left").select("v", "_old", F.least("_near", "_far").alias("label")).checkpoint()
+        labels = step.select("v", "label")
+        if step.filter(F.col("label") != F.col("_old")).isEmpty():
+            return labels.withColumnRenamed("label", "component")
 
 
-def bfs_hops(edges: DataFrame, start, max_rounds: int = 100000) -> DataFrame:
+def bfs_hops(edges: DataFrame, start) -> DataFrame:
     """``(v, hops)``: least number of directed edges from ``start`` (a value or scalar Column).
 
-    Unreachable vertices are absent.
+    The start is there with 0 hops even if no edge touches it; unreachable vertices are absent.
     """
     e = edges.select("src", "dst").distinct().checkpoint()
     start_col = start if isinstance(start, Column) else F.lit(start)
-    seen = _vertices(e).filter(F.col("v") == start_col).select("v", F.lit(0).alias("hops")).checkpoint()
+    seen = e.sparkSession.range(1).select(start_col.alias("v"), F.lit(0).alias("hops")).filter(F.col("v").isNotNull()).checkpoint()
     frontier = seen
-    for k in range(1, max_rounds + 1):
+    for k in count(1):
         nxt = (
             e.join(frontier, e["src"] == frontier["v"])
             .select(F.col("dst").alias("v"))
@@ -60,10 +63,9 @@ def bfs_hops(edges: DataFrame, start, max_rounds: int = 100000) -> DataFrame:
             .checkpoint()
         )
         if nxt.isEmpty():
-            break
+            return seen
         seen = seen.union(nxt).checkpoint()
         frontier = nxt
-    return seen
 
 
 def pagerank(
@@ -71,7 +73,6 @@ def pagerank(
     vertices: DataFrame | None = None,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_rounds: int = 500,
 ) -> DataFrame:
     """``(v, pagerank)`` by power iteration over ``(src, dst, w)`` edges; scores sum to 1.
 
@@ -92,7 +93,7 @@ def pagerank(
     has_out = out_w.select(F.col("src").alias("v"), F.lit(True).alias("_has_out"))
     base = verts.join(has_out, "v", "left").select("v", F.coalesce("_has_out", F.lit(False)).alias("_has_out")).checkpoint()
     ranks = base.select("v", "_has_out", F.lit(1.0 / n).alias("pr"))
-    for _ in range(max_rounds):
+    while True:
         dangling = ranks.filter(~F.col("_has_out")).select(F.coalesce(F.sum("pr"), F.lit(0.0))).scalar()
         contrib = trans.join(ranks.select(F.col("v").alias("src"), "pr"), "src").groupBy(F.col("dst").alias("v")).agg(
             F.sum(F.col("pr") * F.col("p")).alias("_in")
@@ -106,8 +107,7 @@ def pagerank(
         delta = new.agg(F.sum(F.abs(F.col("pr") - F.col("_old")))).first()[0]
         ranks = new.drop("_old")
         if delta < tol:
-            break
-    return ranks.select("v", F.col("pr").alias("pagerank"))
+            return ranks.select("v", F.col("pr").alias("pagerank"))
 
 
 def rank_desc(df: DataFrame, score: str, name: str = "rank", digits: int = 14) -> DataFrame:
