@@ -39,10 +39,12 @@ def slot_words(text: Column) -> Column:
     """The words of a text; those that fill a slot begin with the mark of its type.
 
     A name is a capitalised word inside a sentence, a unit a word after a number.
+    Each pattern begins with the one character that starts its match, so that the
+    scan of a text rejects most positions at once.
     """
-    out = F.regexp_replace(text, r"\b(?<=[\p{L}\p{N},;]\s)(\p{Lu}\p{Ll}+)", f" {_NAME}$1")
+    out = F.regexp_replace(text, r"(\p{Lu}(?<=[\p{L}\p{N},;]\s\p{Lu})\p{Ll}+)", f" {_NAME}$1")
     out = F.regexp_replace(out, r"(\p{N}++)(?:[.,:/](\p{N}++))?(?:[.,:/](\p{N}++))?", f" {_NUMBER}$1{_POINT}$2{_POINT}$3 ")
-    out = F.regexp_replace(out, rf"(?<={_POINT}|{_POINT}\p{{N}}{{1,9}}) \s?(?i)({'|'.join(sorted(UNITS, key=len, reverse=True))})(?![\p{{L}}\p{{N}}])", f" {_UNIT}$1")
+    out = F.regexp_replace(out, rf"({_NUMBER}[^ ]*+) \s?(?i)({'|'.join(sorted(UNITS, key=len, reverse=True))})(?![\p{{L}}\p{{N}}])", f"$1 {_UNIT}$2")
     out = F.regexp_replace(F.lower(out), rf"[^\p{{L}}\p{{M}}\p{{N}}{_NUMBER}-{_POINT}]+", " ")
     return F.split(F.trim(out), " ")
 
