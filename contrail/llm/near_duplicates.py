@@ -37,6 +37,8 @@ DF_BITS = 16
 DF_FLOOR = 0.1
 #: Samples that must agree, as a share, before two texts are compared word by word.
 LIKELY = 0.62
+#: Texts to compare are picked without a shuffle of all texts if there are at most this many.
+BROADCAST_NODES = 1 << 20
 
 _ID_BITS = 44
 
@@ -213,7 +215,9 @@ def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
             .mapInArrow(_agreeing, "node bigint, hub bigint")
             .checkpoint()
         )
-        wanted = likely.select("node").union(likely.select("hub")).distinct()
+        wanted = likely.select("node").union(likely.select("hub")).distinct().checkpoint()
+        if wanted.count() <= BROADCAST_NODES:
+            wanted = F.broadcast(wanted)
         own = texts.join(wanted, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
         found = (
             likely.join(own, "node")
