@@ -186,10 +186,13 @@ def _comparer(idf: np.ndarray, similarity: float):
     return compare
 
 
-def _hub_pairs(members: DataFrame) -> DataFrame:
-    """``(node, hub)``: every member of a bucket of several with the bucket's hub."""
-    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    shared = members.join(sizes, "key").checkpoint()
+def _shared(members: DataFrame) -> DataFrame:
+    """The members of buckets of several, with their number."""
+    return members.join(members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "key").checkpoint()
+
+
+def _hub_pairs(shared: DataFrame) -> DataFrame:
+    """``(node, hub)``: every member of a shared bucket with the bucket's hub."""
     fame = shared.groupBy("node").agg(F.sum(F.log2("n")).alias("fame"))
     hubs = shared.join(fame, "node").groupBy("key").agg(F.max(F.struct("fame", "node")).alias("hub"))
     return shared.join(hubs, "key").select("node", F.col("hub.node").alias("hub")).filter("node != hub").distinct()
@@ -207,9 +210,9 @@ def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     signatures = signed.select("node", "signature")
     links = None
     while True:
-        pairs = _hub_pairs(members)
+        shared = _shared(members)
         likely = (
-            pairs.join(signatures, "node")
+            _hub_pairs(shared).join(signatures, "node")
             .join(signatures.toDF("hub", "other"), "hub")
             .select("node", "hub", "signature", "other")
             .mapInArrow(_agreeing, "node bigint, hub bigint")
@@ -230,7 +233,7 @@ def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         if found.isEmpty():
             return links
         linked = found.select("src").union(found.select("dst")).distinct().withColumnRenamed("src", "node")
-        members = members.join(linked, "node", "left_anti")
+        members = shared.drop("n").join(linked, "node", "left_anti")
 
 
 def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:
