@@ -12,12 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed decimal integer with optional surrounding ASCII spaces.
-INT_TEXT = r"^ *[+-]?[0-9]+ *$"
+INT_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 # A decimal or exponent number, or a NaN / infinity spelling in any case.
 DOUBLE_TEXT = (
     r"^ *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-    r"|[+-]?(?i:inf|infinity)|(?i:nan)) *$"
+    r"|[+-]?(?i:inf|infinity)|(?i:nan)) *\z"
 )
 
 

@@ -238,7 +238,7 @@ def year_over_year(silver: DataFrame) -> DataFrame:
     """Monthly flights per carrier beside the same month a year earlier (NULL carrier included)."""
     g = silver.groupBy("carrier", "year", "month").agg(F.count(F.lit(1)).alias("flights"))
     prev = g.select(
-        F.col("carrier").alias("_c"), (F.col("year") + 1).alias("_y"), F.col("month").alias("_m"),
+        F.col("carrier").alias("_c"), (F.col("year").cast("bigint") + 1).alias("_y"), F.col("month").alias("_m"),
         F.col("flights").alias("prev_year_flights"),
     )
     cond = g["carrier"].eqNullSafe(prev["_c"]) & (g["year"] == prev["_y"]) & (g["month"] == prev["_m"])

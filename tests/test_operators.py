@@ -98,3 +98,11 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
     for v in verts:
         assert abs(got[v] - pr[idx[v]]) < 1e-9
+
+
+def test_graph_loops_run_to_the_end(spark):
+    from contrail.operators.graph import bfs_hops, connected_components
+
+    path = spark.createDataFrame([(i, i + 1) for i in range(40)], "src int, dst int")
+    assert {r["component"] for r in connected_components(path).collect()} == {0}
+    assert [tuple(r) for r in bfs_hops(path.filter("src < 0"), 7).collect()] == [(7, 0)]

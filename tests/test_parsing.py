@@ -59,3 +59,13 @@ def test_hash_key_skips_null_parts(spark):
     import hashlib
 
     assert r[1] == hashlib.sha256(b"a||c").hexdigest()
+
+
+def test_numbers_do_not_end_in_a_line_break(spark):
+    from pyspark.sql import functions as F
+
+    from contrail.functions.parsing import parse_double, parse_int
+
+    rows = spark.createDataFrame([("5\n",), ("5\r",), ("5 ",)], "v string")
+    got = rows.select(parse_int(F.col("v")).alias("i"), parse_double(F.col("v")).alias("d")).collect()
+    assert [tuple(r) for r in got] == [(None, None), (None, None), (5, 5.0)]
