@@ -10,6 +10,7 @@ chance matches do not.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,17 +55,29 @@ def template(words: str) -> Column:
     return F.expr(f"transform({words}, w -> if(w >= '{_NUMBER}' and w < '{_POINT}', left(w, 1), w))")
 
 
-def _windows(df: DataFrame, keep: list[str], text: str) -> DataFrame:
-    """``keep`` with ``words``, and ``at`` and ``hash`` of each window."""
-    words, shape = fresh(df, "words", "shape")
-    return (
-        df.filter(F.col(text).isNotNull())
-        .select(*keep, slot_words(F.col(text)).alias(words))
-        .select(*keep, F.col(words).alias("words"), template(words).alias(shape))
-        .select(*keep, "words", F.posexplode(window_hashes(shape, WIDTH)).alias("at", "hash"))
-        .withColumn("window", F.slice("words", F.col("at") + 1, WIDTH))
-        .drop("words")
+def _windows(df: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` with ``at`` and ``hash`` of each window of ``text``.
+
+    Nothing else stands beside the windows: Spark copies such columns for each of them.
+    """
+    words = df.filter(F.col("text").isNotNull()).select(*keep, slot_words(F.col("text")).alias("words"))
+    return words.select(*keep, template("words").alias("shape")).select(*keep, F.posexplode(window_hashes("shape", WIDTH)).alias("at", "hash"))
+
+
+def _with_words(windows: DataFrame, df: DataFrame, key: str, name: str) -> DataFrame:
+    """``windows`` with the slot words of each in column ``name``; only texts that have one are read."""
+    keys = windows.select(F.col(key).alias("_key")).distinct().checkpoint()
+    if keys.count() <= BROADCAST_ROWS:
+        keys = F.broadcast(keys)
+    texts = (
+        df.filter(F.col("text").isNotNull())
+        .join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+        .select(F.col(key).alias("_key"), slot_words(F.col("text")).alias("_words"))
     )
+    found = windows.join(texts, F.col(key).eqNullSafe(F.col("_key")))
+    found = found.withColumn(name, F.slice("_words", F.col("at") + 1, WIDTH)).drop("_key", "_words")
+    # Rows that share a key have several texts: keep the one that the window is from.
+    return found.filter(F.xxhash64(template(name)) == F.col("hash"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id", text: str = "text") -> DataFrame:
@@ -76,21 +89,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item:
     key are judged together.
     """
     is_slot = lambda w: (w >= _NUMBER) & (w < _POINT)
+    items = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text"))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     asked = (
-        _windows(benchmark.select(F.col(item).alias("item"), F.col(text).alias("text")), ["item"], "text")
-        .filter(F.size(F.filter(F.array_distinct("window"), lambda w: ~is_slot(w))) >= MIN_WORDS)
-        .select("item", F.col("at").alias("item_at"), "hash", F.col("window").alias("asked"))
+        _with_words(_windows(items, "item").checkpoint(), items, "item", "asked")
+        .filter(F.size(F.filter(F.array_distinct("asked"), lambda w: ~is_slot(w))) >= MIN_WORDS)
+        .select("item", F.col("at").alias("item_at"), "hash", "asked")
         .checkpoint()
     )
     blocks = max(1, math.ceil(asked.count() / BROADCAST_ROWS))
-    searched = _windows(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), ["key"], "text")
-    hits = None
-    for k in range(blocks):
-        part = searched.join(F.broadcast(asked.filter(F.pmod("hash", F.lit(blocks)) == k)), "hash").select(
-            "key", "item", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
-            F.filter(F.arrays_zip("asked", "window"), lambda p: is_slot(p["asked"])).alias("slots"),
-        )
-        hits = part if hits is None else hits.union(part)
+    searched = _windows(texts, "key")
+    parts = [searched.join(F.broadcast(asked.filter(F.pmod("hash", F.lit(blocks)) == k)), "hash") for k in range(blocks)]
+    hits = _with_words(reduce(DataFrame.union, parts).checkpoint(), texts, "key", "window").select(
+        "key", "item", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
+        F.filter(F.arrays_zip("asked", "window"), lambda p: is_slot(p["asked"])).alias("slots"),
+    )
     places = (
         hits.groupBy("key", "item", "shift")
         .agg(F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
