@@ -65,7 +65,7 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(logit, -500, 500)))
 
 
-def train(examples: pd.DataFrame, prior: float, dim: int = 8, steps: int = 300, batch: int = 64, rate: float = 0.5, seed: int = 1) -> QualityModel:
+def train(examples: pa.Table, prior: float, dim: int = 8, steps: int = 300, batch: int = 64, rate: float = 0.5, seed: int = 1) -> QualityModel:
     """Fit by stochastic gradient descent with a falling rate.
 
     ``examples`` has ``label`` (0 or 1), ``rows`` and ``shares``: the table rows
@@ -75,17 +75,18 @@ def train(examples: pd.DataFrame, prior: float, dim: int = 8, steps: int = 300,
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / dim, 1 / dim, (ROWS, dim))
     weights, bias = rng.normal(0, 0.5, (dim, 2)), np.zeros(2)
-    if examples.label.nunique() < 2:
+    labels = examples["label"].to_numpy()
+    if len(np.unique(labels)) < 2:
         return QualityModel(np.zeros((ROWS, dim)), weights, np.array([0.0, np.log((prior + 1e-3) / (1 - prior + 1e-3))]))
-    labels = examples.label.to_numpy()
+    lists = examples["rows"].combine_chunks(), examples["shares"].combine_chunks()
+    edges, (all_rows, all_shares) = lists[0].offsets.to_numpy(), (x.values.to_numpy() for x in lists)
     groups = [np.flatnonzero(labels == k) for k in (0, 1)]
     momentum = np.zeros_like(vectors)
     for step in range(steps):
         pick = np.concatenate([rng.choice(g, batch // 2) for g in groups])
-        rows = np.concatenate([examples.rows.iat[i] for i in pick])
-        shares = np.concatenate([examples.shares.iat[i] for i in pick]).astype(np.float64)
-        sizes = np.array([len(examples.rows.iat[i]) for i in pick])
-        of = np.repeat(np.arange(len(pick)), sizes)
+        own = np.concatenate([np.arange(edges[i], edges[i + 1]) for i in pick])
+        rows, shares = all_rows[own], all_shares[own].astype(np.float64)
+        of = np.repeat(np.arange(len(pick)), edges[pick + 1] - edges[pick])
         hidden = np.stack([np.bincount(of, vectors[rows, k] * shares, len(pick)) for k in range(dim)], 1)
         logits = hidden @ weights + bias
         p = np.exp(logits - logits.max(1, keepdims=True))
@@ -136,7 +137,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, key: s
     chosen = picked[0].union(picked[1])
     texts = docs.filter(F.col(text).isNotNull()).select(key, text).join(F.broadcast(chosen), key).dropDuplicates([key])
     examples = texts.select("label", text).mapInArrow(_averages, "label int, rows array<int>, shares array<float>")
-    return train(examples.toPandas(), prior)
+    return train(examples.toArrow(), prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
