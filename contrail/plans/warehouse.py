@@ -8,13 +8,23 @@ from pyspark.sql import functions as F
 from contrail.operators.audit import labelled_count, null_counts, preview, union_all
 from contrail.operators.lookup import denormalize
 from contrail.plans.bronze import BRONZE_TABLES, bronze_frames, publish_bronze
-from contrail.plans.gold import GOLD_TABLES, gold_frames, publish_gold
+from contrail.plans.gold import (
+    GOLD_TABLES,
+    build_dim_airport,
+    build_dim_carrier,
+    build_dim_date,
+    build_dim_timezone,
+    gold_frames,
+    publish_gold,
+)
 from contrail.plans.silver import (
     SILVER_TABLES,
     clean_airlines,
     clean_airports,
     clean_flights,
+    date_rule_filter,
     silver_flights_frame,
+    typed_raw_flights,
 )
 from contrail.sources.tables import Warehouse
 
@@ -60,22 +70,34 @@ def warehouse_refresh(spark: SparkSession, source: str, warehouse: Warehouse | N
     return table_row_counts(refresh_warehouse(spark, source, warehouse))
 
 
-def _gold_job(table: str):
-    def job(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
-        return refresh_warehouse(spark, source, warehouse).read("gold", table)
+def _airports(spark: SparkSession, source: str) -> DataFrame:
+    return clean_airports(bronze_frames(spark, source)["airports"])
+
+
+def dim_timezone(spark: SparkSession, source: str) -> DataFrame:
+    """The time zones of the airport lookup."""
+    return build_dim_timezone(_airports(spark, source))
+
+
+def dim_airport(spark: SparkSession, source: str) -> DataFrame:
+    """The airports of the airport lookup, linked to their time zones."""
+    airports = _airports(spark, source)
+    return build_dim_airport(airports, build_dim_timezone(airports))
 
-    job.__name__ = table
-    job.__doc__ = f"Refresh the warehouse and return gold {table}."
-    return job
 
+def dim_carrier(spark: SparkSession, source: str) -> DataFrame:
+    """The carriers of the airline lookup."""
+    return build_dim_carrier(clean_airlines(bronze_frames(spark, source)["airlines"]))
 
-dim_timezone = _gold_job("dim_timezone")
-dim_airport = _gold_job("dim_airport")
-dim_carrier = _gold_job("dim_carrier")
-dim_month = _gold_job("dim_month")
-dim_day_of_week = _gold_job("dim_day_of_week")
-dim_date = _gold_job("dim_date")
-fact_flights = _gold_job("fact_flights")
+
+def dim_date(spark: SparkSession, source: str) -> DataFrame:
+    """The dates flown; repeated flights add none, so they are not removed first."""
+    return build_dim_date(date_rule_filter(typed_raw_flights(spark, source)))
+
+
+def fact_flights(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Refresh the warehouse and return its fact, whose keys are those of the stored dimensions."""
+    return refresh_warehouse(spark, source, warehouse).read("gold", "fact_flights")
 
 
 # --- validation reports -------------------------------------------------------
@@ -92,11 +114,12 @@ def layer_counts(bronze_flights: DataFrame, silver_flights: DataFrame, fact: Dat
     )
 
 
-def layer_row_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Row counts of bronze flights, silver flights and the fact of one build."""
-    bronze = bronze_frames(spark, source)["flights"]
-    gold = gold_frames(spark, source)
-    return layer_counts(bronze, silver_flights_frame(spark, source), gold["fact_flights"])
+def layer_row_counts(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Refresh the warehouse, then count its stored bronze flights, silver flights and fact."""
+    wh = refresh_warehouse(spark, source, warehouse)
+    return layer_counts(
+        wh.read("bronze", BRONZE_TABLES["flights"]), wh.read("silver", SILVER_TABLES["flights"]), wh.read("gold", "fact_flights")
+    )
 
 
 def date_part_null_audit(flights: DataFrame) -> DataFrame:
@@ -179,7 +202,7 @@ def _gap_free_violations(df: DataFrame, key: str) -> DataFrame:
         (
             n
             - F.coalesce(F.sum(F.when(inside, 1).otherwise(0)), F.lit(0))
-            + F.coalesce(F.sum(F.when(~F.coalesce(inside, F.lit(False)), F.col("_c")).otherwise(F.col("_c") - 1)), F.lit(0))
+            + F.coalesce(F.sum(F.when(~F.coalesce(inside, F.lit(False)), F.col("_c")).when(F.col("_c") > 1, F.col("_c")).otherwise(0)), F.lit(0))
         ).cast("bigint").alias("violations")
     )
 

@@ -3,7 +3,7 @@
 import contextlib
 import io
 
-from contrail.plans import analytics, gold
+from contrail.plans import analytics, gold, warehouse
 from contrail.plans.silver import silver_flights_frame
 
 
@@ -40,3 +40,7 @@ def test_hub_connections_form_no_pairs(spark, sf_dir):
 def test_deduplication_combines_before_the_shuffle(spark, sf_dir):
     plan = _plan(silver_flights_frame(spark, sf_dir))
     assert "partial_max" in plan
+
+
+def test_time_zones_are_built_without_flights(spark, sf_dir):
+    assert not any("flight_rows" in f for f in warehouse.dim_timezone(spark, sf_dir).inputFiles())
