@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.parsing import finite, present
-from contrail.plans.silver import silver_flights_frame
+from contrail.plans.silver import FLIGHT_KEY, silver_flights_frame
 
 # 2^53: hash bits turned into a uniform fraction in [0, 1).
 _FRACTION_SCALE = float(1 << 53)
@@ -51,11 +51,12 @@ def frequent_routes(silver: DataFrame, support: float = 0.001) -> DataFrame:
 
     Counts are exact: the grouped count is combined map-side, so each task
     holds one counter per route it has seen and spills beyond memory, and
-    the exact count meets any approximation bound. N is a scalar subquery.
+    the exact count meets any approximation bound. N is the sum of the
+    route counts, so it needs no pass over the flights of its own.
     """
     f = silver.filter(F.col("origin").isNotNull() & F.col("dest").isNotNull())
-    total = f.select(F.count(F.lit(1))).scalar()
     g = f.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("est_flights"))
+    total = g.select(F.sum("est_flights")).scalar()
     return g.filter(F.col("est_flights") >= total * support).select(
         "origin", "dest", "est_flights", (F.col("est_flights") / total).alias("share")
     )
@@ -79,8 +80,11 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int, by: list[str] |
 
 
 def sampled_carrier_estimates(silver: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Per carrier: sampled rows, scaled-up flight estimate and mean finite arrival delay of the sample."""
-    s = bernoulli_sample(silver, fraction, seed)
+    """Per carrier: sampled rows, scaled-up flight estimate and mean finite arrival delay of the sample.
+
+    The flight key decides what is sampled, so Spark drops the other rows before it removes duplicates.
+    """
+    s = bernoulli_sample(silver, fraction, seed, by=FLIGHT_KEY)
     scale = int(round(1 / fraction))
     return s.groupBy("carrier").agg(
         F.count(F.lit(1)).alias("sampled_rows"),

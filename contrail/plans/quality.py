@@ -92,27 +92,29 @@ def hash_key_collisions(spark: SparkSession, source: str) -> DataFrame:
 def null_profile(bronze: DataFrame) -> DataFrame:
     """Per column: rows, NULLs and distinct non-NULL values; zeros over empty input.
 
-    One global aggregate (which always yields a row), then unpivoted.
+    Cells are counted per column and value first, so only distinct values are
+    shuffled. One cell that counts for no rows keeps each column in the result.
     """
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for i, f in enumerate(bronze.schema.fields):
+    def cells(value, n: int) -> Column:
+        return F.explode(F.array(*[
+            F.struct(F.lit(f.name).alias("column_name"), value(f).alias("_value"), F.lit(n).cast("bigint").alias("_n"))
+            for f in bronze.schema.fields
+        ])).alias("_cell")
+
+    def text(f) -> Column:
         c = F.col(f.name)
-        value = F.unix_micros(c) if f.dataType.typeName() == "timestamp" else c
-        aggs.append(_count_if(c.isNull()).alias(f"n{i}"))
-        aggs.append(F.count_distinct(value).alias(f"d{i}"))
-    one = bronze.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.col("n_rows").alias("n_rows"),
-                F.coalesce(F.col(f"n{i}"), F.lit(0)).cast("bigint").alias("nulls"),
-                F.col(f"d{i}").cast("bigint").alias("distinct_values"),
-            )
-            for i, f in enumerate(bronze.schema.fields)
-        ]
+        return (F.unix_micros(c) if f.dataType.typeName() == "timestamp" else c).cast("string")
+
+    seeds = bronze.sparkSession.range(1).select(cells(lambda f: F.lit(None).cast("string"), 0))
+    values = (
+        bronze.select(cells(text, 1)).union(seeds).select("_cell.*")
+        .groupBy("column_name", "_value").agg(F.sum("_n").alias("_n"))
+    )
+    return values.groupBy("column_name").agg(
+        F.sum("_n").alias("n_rows"),
+        F.sum(F.when(F.col("_value").isNull(), F.col("_n")).otherwise(0)).alias("nulls"),
+        F.count("_value").alias("distinct_values"),
     )
-    return one.select(F.explode(rows).alias("r")).select("r.*")
 
 
 def bronze_null_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -167,12 +169,16 @@ def typed_filtered_flights(spark: SparkSession, source: str) -> DataFrame:
 
 
 def duplicate_keys(filtered: DataFrame) -> DataFrame:
-    """Flight keys shared by two or more rows, with rows, distinct versions and files."""
+    """Flight keys shared by two or more rows, with rows, distinct versions and files.
+
+    Equal rows are counted first, so each version is one row when keys are compared.
+    """
+    versions = filtered.groupBy(*filtered.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
-        filtered.groupBy(*FLIGHT_KEY)
+        versions.groupBy(*FLIGHT_KEY)
         .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct(F.struct(*filtered.columns)).alias("versions"),
+            F.sum("_copies").alias("n_rows"),
+            F.count(F.lit(1)).alias("versions"),
             F.count_distinct("src_file").alias("files"),
         )
         .filter(F.col("n_rows") >= 2)
@@ -189,8 +195,8 @@ def redelivery_changes(filtered: DataFrame) -> DataFrame:
     last = F.max(F.struct(F.col("file_time"), F.col("arr_delay")))
     agg = (
         filtered.groupBy(*FLIGHT_KEY)
-        .agg(F.count_distinct("file_time").alias("_files"), first.alias("_first"), last.alias("_last"))
-        .filter(F.col("_files") >= 2)
+        .agg(F.min("file_time").alias("_from"), F.max("file_time").alias("_to"), first.alias("_first"), last.alias("_last"))
+        .filter(F.col("_from") < F.col("_to"))
     )
     return agg.select(
         *FLIGHT_KEY,

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.audit import labelled_count, null_counts, preview, union_all
 from contrail.operators.lookup import denormalize
-from contrail.plans.bronze import BRONZE_TABLES, bronze_frames, publish_bronze
+from contrail.plans.bronze import BRONZE_TABLES, bronze_frames, ingest_raw, publish_bronze
 from contrail.plans.gold import (
     GOLD_TABLES,
     build_dim_airport,
@@ -47,14 +49,19 @@ def publish_silver(warehouse: Warehouse) -> None:
     warehouse.write(clean_airports(warehouse.read("bronze", BRONZE_TABLES["airports"])), "silver", SILVER_TABLES["airports"])
 
 
-def refresh_warehouse(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> Warehouse:
+def refresh_warehouse(
+    spark: SparkSession, source: str | Mapping[str, str], warehouse: Warehouse | None = None
+) -> Warehouse:
     """Rebuild all 13 tables from the raw inputs, each layer reading the stored layer before.
 
+    ``source`` is a folder of raw Parquet tables, or the paths of the CSV files
+    by name: ``{"flights": ..., "airlines": ..., "airports": ...}``.
+
     Every table is replaced whole, so a rerun, or a rerun after a stop midway,
     leaves the same tables as one clean run.
     """
     wh = warehouse or Warehouse.in_session(spark)
-    publish_bronze(wh, bronze_frames(spark, source))
+    publish_bronze(wh, bronze_frames(spark, source) if isinstance(source, str) else ingest_raw(spark, source))
     publish_silver(wh)
     publish_gold(wh)
     return wh

@@ -8,9 +8,14 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from contrail.plans.bronze import ingest_raw, publish_bronze
-from contrail.plans.gold import publish_gold
-from contrail.plans.warehouse import layer_counts, publish_silver, date_part_null_audit, build_flight_report
+from contrail.plans.gold import GOLD_TABLES
+from contrail.plans.warehouse import (
+    build_flight_report,
+    date_part_null_audit,
+    layer_counts,
+    refresh_warehouse,
+    table_row_counts,
+)
 
 AIRLINES = """carrier,name
 AX,Apex Air
@@ -50,10 +55,15 @@ def built(spark, tmp_path, warehouse):
         p = tmp_path / f"{name}.csv"
         p.write_text(text)
         paths[name] = str(p)
-    publish_bronze(warehouse, ingest_raw(spark, paths))
-    publish_silver(warehouse)
-    gold = publish_gold(warehouse)
-    return warehouse, gold
+    refresh_warehouse(spark, paths, warehouse)
+    return warehouse, {t: warehouse.read("gold", t) for t in GOLD_TABLES}
+
+
+def test_refresh_from_csv_files_writes_every_table(built):
+    wh, _ = built
+    counts = dict(table_row_counts(wh).collect())
+    assert len(counts) == 13
+    assert (counts["dim_month"], counts["dim_day_of_week"], counts["dim_carrier"]) == (12, 7, 3)
 
 
 def test_layer_counts_and_null_audit(built):
