@@ -4,9 +4,11 @@ A document is a weighted set of five-word shingles, weighted by TF-IDF. Improved
 consistent weighted sampling keeps one shingle per bin, so that two documents
 keep the same one with a probability equal to their weighted Jaccard similarity.
 Documents that agree on all samples of a band meet in a bucket. Each bucket names
-one hub, the member that meets most other documents in all its buckets; the others
-are compared with the hub alone. Work therefore grows with the number of
-documents, not with the pairs in a group.
+one hub, the member that meets most other documents in all its buckets, and the
+others are compared with it. Members that are in different groups afterwards go on
+with more hubs, until every two members of a bucket are in one group or were
+compared. Work therefore grows with the number of documents, not with the pairs in
+a group; only members of a bucket that are unlike each other are compared in pairs.
 
 Sampling in bins follows Li, Li and Zhang, "Re-randomized densification for one
 permutation hashing and bin-wise consistent weighted sampling" (2019).
@@ -37,6 +39,8 @@ DF_BITS = 16
 DF_FLOOR = 0.1
 #: Samples that must agree, as a share, before two texts are compared word by word.
 LIKELY = 0.62
+#: How many times more hubs a bucket has in each round.
+MORE_HUBS = 8
 #: Texts to compare are picked without a shuffle of all texts if there are at most this many.
 BROADCAST_NODES = 1 << 20
 
@@ -186,33 +190,37 @@ def _comparer(idf: np.ndarray, similarity: float):
     return compare
 
 
-def _shared(members: DataFrame) -> DataFrame:
-    """The members of buckets of several, with their number."""
-    return members.join(members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "key").checkpoint()
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The ``(key, node, part)`` rows of buckets whose members are in several parts, with the bucket's size ``n``."""
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("part").alias("least"), F.max("part").alias("most"))
+    return members.join(sizes.filter("least != most").select("key", "n"), "key").checkpoint()
 
 
-def _hub_pairs(shared: DataFrame) -> DataFrame:
-    """``(node, hub)``: every member of a shared bucket with the bucket's hub."""
-    fame = shared.groupBy("node").agg(F.sum(F.log2("n")).alias("fame"))
-    hubs = shared.join(fame, "node").groupBy("key").agg(F.max(F.struct("fame", "node")).alias("hub"))
-    return shared.join(hubs, "key").select("node", F.col("hub.node").alias("hub")).filter("node != hub").distinct()
+def _hubs(members: DataFrame, many: int) -> DataFrame:
+    """``(key, hub, hub_part)``: the member of each bucket that meets most others, or about ``many`` drawn by hash."""
+    if many > 1:
+        return members.filter(F.pmod(F.xxhash64("node", "key"), F.col("n")) < many).select("key", F.col("node").alias("hub"), F.col("part").alias("hub_part"))
+    fame = members.groupBy("node").agg(F.sum(F.log2("n")).alias("fame"))
+    hubs = members.join(fame, "node").groupBy("key").agg(F.max(F.struct("fame", "node", "part")).alias("hub"))
+    return hubs.select("key", F.col("hub.node").alias("hub"), F.col("hub.part").alias("hub_part"))
 
 
 def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``(src, dst)`` links between different texts; ``texts`` has ``node`` and ``text``.
+    """``(v, component)`` of every text that is like another; ``texts`` has ``node`` and ``text``.
 
-    Members that are unlike their hub choose another among themselves, until a
-    round links nothing more.
+    A hub leaves its bucket once it was compared with all members of other parts.
+    A bucket is done when the rest of it is in one part.
     """
     idf = shingle_weights(texts)
     signed = texts.mapInArrow(_signer(idf), "node bigint, keys array<bigint>, signature binary").dropDuplicates(["node"]).checkpoint()
-    members = signed.select("node", F.explode("keys").alias("key"))
     signatures = signed.select("node", "signature")
-    links = None
+    members = _unsettled(signed.select(F.explode("keys").alias("key"), "node", F.col("node").alias("part")))
+    parts, many = None, 1
     while True:
-        shared = _shared(members)
+        hubs = _hubs(members, many).checkpoint()
+        pairs = members.join(hubs, "key").filter("part != hub_part").select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")).distinct()
         likely = (
-            _hub_pairs(shared).join(signatures, "node")
+            pairs.join(signatures, "node")
             .join(signatures.toDF("hub", "other"), "hub")
             .select("node", "hub", "signature", "other")
             .mapInArrow(_agreeing, "node bigint, hub bigint")
@@ -229,11 +237,12 @@ def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
             .mapInArrow(_comparer(idf, similarity), "src bigint, dst bigint")
             .checkpoint()
         )
-        links = found if links is None else links.union(found)
-        if found.isEmpty():
-            return links
-        linked = found.select("src").union(found.select("dst")).distinct().withColumnRenamed("src", "node")
-        members = shared.drop("n").join(linked, "node", "left_anti")
+        parts = connected_components(found if parts is None else parts.toDF("src", "dst").union(found))
+        rest = members.join(hubs.select("key", F.col("hub").alias("node")), ["key", "node"], "left_anti")
+        members = _unsettled(rest.join(parts, F.col("node") == F.col("v"), "left").select("key", "node", F.coalesce("component", "node").alias("part")))
+        if members.isEmpty():
+            return parts
+        many *= MORE_HUBS
 
 
 def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -243,8 +252,7 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, key:
     separates the words. A NULL text is like no other, and such rows are groups of one.
     """
     nodes = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("node"), F.col(text).alias("text"))
-    links = similar_texts(nodes.filter(F.col("text").isNotNull()).select("node", "text"), similarity)
-    parts = connected_components(links)
+    parts = similar_texts(nodes.filter(F.col("text").isNotNull()).select("node", "text"), similarity)
     rows = (
         nodes.select("key", F.when(F.col("text").isNotNull(), F.col("node")).alias("node"))
         .join(parts, F.col("node") == F.col("v"), "left")

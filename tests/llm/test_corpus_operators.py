@@ -137,6 +137,19 @@ def test_near_copies_are_grouped_and_others_are_not(spark):
     assert group[36] == group[37] == 36 and group[38] == 38 and group[39] == 39
 
 
+def test_copies_that_are_unlike_their_hub_still_meet(spark, monkeypatch):
+    # With one bucket for all texts, every pair has to be reached through the rounds.
+    monkeypatch.setattr(near_duplicates, "band_keys", lambda signature: np.ones((len(signature), 1), np.uint64))
+    texts = []
+    for family in range(6):
+        words = prose(family, 150).split()
+        for step in range(7):
+            texts.append(" ".join(words))
+            words[20 * step + 5 : 20 * step + 10] = [f"new{family}{step}{k}" for k in range(5)]
+    group = {r.doc_id: r.group_id for r in near_duplicates.group_near_duplicates(documents(spark, texts)).collect()}
+    assert group == {i: i - i % 7 for i in range(len(texts))}
+
+
 def test_samples_agree_as_often_as_the_weighted_sets_overlap():
     rng = np.random.default_rng(0)
     ids = np.sort(rng.integers(0, 1 << 44, 3000).astype(np.uint64))
