@@ -104,7 +104,9 @@ def _uniform(ids: np.ndarray, salt: int) -> np.ndarray:
 def samples(n: int, rows: np.ndarray, ids: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """One consistent weighted sample per row and bin, as hashes.
 
-    An empty bin takes the sample of the next filled one. Rows without shingles are all 0.
+    ``rows`` is in order. An empty bin draws from all shingles of its row with
+    random numbers of its own, so that few shingles still give independent
+    samples. Rows without shingles are all 0.
     """
     r = -np.log(_uniform(ids, 1) * _uniform(ids, 2))
     c = -np.log(_uniform(ids, 3) * _uniform(ids, 4))
@@ -118,10 +120,18 @@ def samples(n: int, rows: np.ndarray, ids: np.ndarray, weights: np.ndarray) -> n
     out = np.zeros(n * BINS, np.uint64)
     out[cell[won]] = tb.mix(ids[won] + t[won].astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
     out = out.reshape(n, BINS)
-    twice = np.concatenate((out, out), axis=1)
-    at = np.where(twice > 0, np.arange(2 * BINS), 2 * BINS)
-    at = np.minimum.accumulate(at[:, ::-1], axis=1)[:, ::-1][:, :BINS]
-    return np.take_along_axis(twice, np.minimum(at, 2 * BINS - 1), axis=1)
+    empty = out == 0
+    sparse = empty.any(1)[rows]
+    rows, ids, weights = rows[sparse], ids[sparse], weights[sparse]
+    for k in range(BINS):
+        own = np.flatnonzero(empty[rows, k])
+        if len(own):
+            # The first arrival at rates equal to the weights: it agrees at least as often as the weighted sets overlap.
+            arrival = -np.log(_uniform(ids[own], 6 + k)) / weights[own]
+            first = np.flatnonzero(np.diff(rows[own], prepend=-1))
+            won = own[arrival == np.repeat(np.minimum.reduceat(arrival, first), np.diff(first, append=len(own)))]
+            out[rows[won], k] = tb.mix(ids[won]) | np.uint64(1)
+    return out
 
 
 def band_keys(signature: np.ndarray) -> np.ndarray:

@@ -150,6 +150,18 @@ def test_copies_that_are_unlike_their_hub_still_meet(spark, monkeypatch):
     assert group == {i: i - i % 7 for i in range(len(texts))}
 
 
+def test_short_near_copies_share_a_bucket():
+    for n in (5, 8, 10, 15, 25, 40):
+        texts = [t for i in range(300) for t in (prose(i, n), prose(i, n) + " more")]
+        block, = tb.blocks(pa.array(texts), 1 << 30)
+        rows, ids, times = near_duplicates.shingles(block)
+        signature = near_duplicates.samples(len(texts), rows, ids, times.astype(float))
+        keys = near_duplicates.band_keys(signature)
+        alike = (n - 4) / (n - 3)
+        assert np.mean(signature[::2] == signature[1::2]) == pytest.approx(alike, abs=0.03)
+        assert alike < 0.8 or np.mean((keys[::2] == keys[1::2]).any(1)) > 0.98
+
+
 def test_samples_agree_as_often_as_the_weighted_sets_overlap():
     rng = np.random.default_rng(0)
     ids = np.sort(rng.integers(0, 1 << 44, 3000).astype(np.uint64))
