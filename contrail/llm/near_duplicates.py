@@ -39,6 +39,8 @@ DF_BITS = 16
 DF_FLOOR = 0.1
 #: Samples that must agree, as a share, before two texts are compared word by word.
 LIKELY = 0.62
+#: Signatures travel to the pairs, not the pairs to them, if there are at most this many.
+BROADCAST_SIGNATURES = 1 << 16
 #: How many times more hubs a bucket has in each round.
 MORE_HUBS = 8
 #: Texts to compare are picked without a shuffle of all texts if there are at most this many.
@@ -229,9 +231,11 @@ def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     while True:
         hubs = _hubs(members, many).checkpoint()
         pairs = members.join(hubs, "key").filter("part != hub_part").select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")).distinct()
+        asked = signatures.join(members.select("node").distinct(), "node", "left_semi").checkpoint()
+        near = F.broadcast if asked.count() <= BROADCAST_SIGNATURES else lambda df: df
         likely = (
-            pairs.join(signatures, "node")
-            .join(signatures.toDF("hub", "other"), "hub")
+            pairs.join(near(asked), "node")
+            .join(near(asked.toDF("hub", "other")), "hub")
             .select("node", "hub", "signature", "other")
             .mapInArrow(_agreeing, "node bigint, hub bigint")
             .checkpoint()
