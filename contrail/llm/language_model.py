@@ -120,9 +120,10 @@ def score_texts(docs: DataFrame, learn: Column, pieces: Pieces, key: str = "doc_
     def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             count = batch.column(2).to_numpy().astype(np.float64)
-            p = (count + spelled * (1 - 1 / (spelled + 1)) * np.exp(word_logs(pieces, batch.column(1)))) / (tokens + spelled)
-            # Spelling a very long word can fall below the smallest number.
-            score = np.log10(np.maximum(p, 5e-324))
+            seen = np.log(count, out=np.full(len(count), -np.inf), where=count > 0)
+            # In log space throughout: spelling a long word falls below the smallest number.
+            spelt = math.log(spelled * spelled / (spelled + 1)) + word_logs(pieces, batch.column(1))
+            score = (np.logaddexp(seen, spelt) - math.log(tokens + spelled)) / math.log(10)
             base = np.log10((count + 1) / (tokens + types + 1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(3), pa.array(count > 0), pa.array(base), pa.array(score)],

@@ -234,6 +234,12 @@ def test_base_scores_match_plain_counts(spark, pieces):
         assert r.score < 0
 
 
+def test_long_unseen_words_keep_their_own_scores(spark, pieces):
+    texts = ["one two three", "日本語" * 200, "日本語" * 400, "zq7" * 400]
+    got = {r.doc_id: r.score for r in language_model.score_texts(documents(spark, texts), F.col("doc_id") < 1, pieces).collect()}
+    assert got[2] < 1.8 * got[1] < -600 and got[3] < -600 and len(set(got.values())) == 4
+
+
 def test_held_out_languages_and_quality(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
