@@ -259,31 +259,42 @@ def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         many *= MORE_HUBS
 
 
+def _parts(docs: DataFrame, similarity: float, key: str, text: str) -> DataFrame:
+    """``(key, node, part)`` of every row: the hash of its text, and a number that near copies share; both NULL for a NULL text."""
+    nodes = docs.select(F.col(key).alias("key"), F.when(F.col(text).isNotNull(), F.xxhash64(text)).alias("node"), F.col(text).alias("text"))
+    parts = similar_texts(nodes.filter(F.col("text").isNotNull()).select("node", "text"), similarity)
+    return nodes.select("key", "node").join(parts, F.col("node") == F.col("v"), "left").select("key", "node", F.coalesce("component", "node").alias("part")).checkpoint()
+
+
 def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, group_id, group_size)`` of every row: near copies share a group, named by its smallest key.
 
     Equal texts are one text. Texts of equal words are near copies whatever
     separates the words. A NULL text is like no other, and such rows are groups of one.
     """
-    nodes = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("node"), F.col(text).alias("text"))
-    parts = similar_texts(nodes.filter(F.col("text").isNotNull()).select("node", "text"), similarity)
-    rows = (
-        nodes.select("key", F.when(F.col("text").isNotNull(), F.col("node")).alias("node"))
-        .join(parts, F.col("node") == F.col("v"), "left")
-        .select("key", F.coalesce("component", "node").alias("part"))
-        .checkpoint()
-    )
+    rows = _parts(docs, similarity, key, text)
     groups = rows.filter(F.col("part").isNotNull()).groupBy(F.col("part").alias("_part")).agg(F.min("key").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
     return rows.join(groups, F.col("part") == F.col("_part"), "left").select(
         F.col("key").alias(key), F.coalesce("group_id", "key").alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, key: str = "doc_id") -> DataFrame:
-    """``docs`` with one row of each group, the one with the group's smallest key.
+def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one row of each group, one with the group's smallest key.
 
-    Rows with a NULL key stay. Rows that share a key stay or go together, but equal rows are kept once.
+    Rows with a NULL key stay. Of rows with the same key and text, NULL texts included, one is kept.
     """
-    kept, group = fresh(docs, "_kept", "_group")
-    first = group_near_duplicates(docs, similarity, key).select(F.col(key).alias(kept), F.col("group_id").alias(group)).filter(F.col(kept) != F.col(group)).distinct()
-    return docs.join(first, F.col(key) == F.col(kept), "left_anti")
+    owner, own = fresh(docs, "_owner", "_own")
+    rows = _parts(docs, similarity, key, text).filter(F.col("key").isNotNull())
+    kept = rows.filter(F.col("part").isNotNull()).groupBy(F.col("part").alias("_part")).agg(F.min(F.struct("key", "node")).alias("kept"))
+    # Most documents are neither an extra copy nor repeated: only the others are looked up.
+    marks = (
+        rows.groupBy("key", "node", "part").agg(F.count(F.lit(1)).alias("n"))
+        .join(kept, F.col("part") == F.col("_part"), "left")
+        .select(F.col("key").alias(owner), F.col("node").alias(own), F.coalesce(F.col("kept") != F.struct("key", "node"), F.lit(False)).alias("extra"), "n")
+        .filter("extra or n > 1")
+        .checkpoint()
+    )
+    same = (F.col(key) == F.col(owner)) & F.when(F.col(text).isNotNull(), F.xxhash64(text)).eqNullSafe(F.col(own))
+    repeated = docs.join(marks.filter("not extra"), same, "left_semi").dropDuplicates([key, text])
+    return docs.join(marks, same, "left_anti").union(repeated)

@@ -150,6 +150,13 @@ def test_copies_that_are_unlike_their_hub_still_meet(spark, monkeypatch):
     assert group == {i: i - i % 7 for i in range(len(texts))}
 
 
+def test_one_row_of_each_group_stays_also_of_repeated_rows(spark):
+    a, b, c = (prose(i, 60) for i in range(3))
+    rows = [(1, a), (1, a), (2, a + " more"), (1, b), (3, b), (4, None), (4, None), (5, c), (None, c)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (1, b), (4, None), (5, c), (None, c)], key=str)
+
+
 def test_short_near_copies_share_a_bucket():
     for n in (5, 8, 10, 15, 25, 40):
         texts = [t for i in range(300) for t in (prose(i, n), prose(i, n) + " more")]
