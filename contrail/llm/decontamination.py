@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, units and names turn into typed placeholders.
 Windows of template words are hashed and joined, so "Mary has 5 apples" finds
-"Peter has 7 apples". Every aligned placeholder then says which value replaced
+"Peter has 7 apples". A capitalised word that begins a sentence may be a name or
+not, so windows with one are hashed both ways. Every aligned placeholder then says which value replaced
 which; a question asked anew replaces each value by one other throughout, while
 chance matches do not.
 """
@@ -34,25 +35,30 @@ UNITS = (
 
 # Private-use characters mark the type of a placeholder and join the parts of a number.
 _NUMBER, _NAME, _UNIT, _POINT = "\ue000", "\ue001", "\ue002", "\ue003"
+# Marks a capitalised word that may be a name; no word begins with the last character.
+_FIRST, _END = "\ue004", "\ue005"
 
 
 def slot_words(text: Column) -> Column:
     """The words of a text; those that fill a slot begin with the mark of its type.
 
     A name is a capitalised word inside a sentence, a unit a word after a number.
+    Other capitalised words have a mark of their own.
     Each pattern begins with the one character that starts its match, so that the
     scan of a text rejects most positions at once.
     """
     out = F.regexp_replace(text, r"(\p{Lu}(?<=[\p{L}\p{N},;]\s\p{Lu})\p{Ll}+)", f" {_NAME}$1")
+    out = F.regexp_replace(out, rf"(\p{{Lu}}(?<![\p{{L}}\p{{M}}\p{{N}}{_NAME}]\p{{Lu}})\p{{Ll}}+)", f"{_FIRST}$1")
     out = F.regexp_replace(out, r"(\p{N}++)(?:[.,:/](\p{N}++))?(?:[.,:/](\p{N}++))?", f" {_NUMBER}$1{_POINT}$2{_POINT}$3 ")
     out = F.regexp_replace(out, rf"({_NUMBER}[^ ]*+) \s?(?i)({'|'.join(sorted(UNITS, key=len, reverse=True))})(?![\p{{L}}\p{{N}}])", f"$1 {_UNIT}$2")
-    out = F.regexp_replace(F.lower(out), rf"[^\p{{L}}\p{{M}}\p{{N}}{_NUMBER}-{_POINT}]+", " ")
+    out = F.regexp_replace(F.lower(out), rf"[^\p{{L}}\p{{M}}\p{{N}}{_NUMBER}-{_FIRST}]+", " ")
     return F.split(F.trim(out), " ")
 
 
-def template(words: str) -> Column:
-    """Slot words with their values taken out."""
-    return F.expr(f"transform({words}, w -> if(w >= '{_NUMBER}' and w < '{_POINT}', left(w, 1), w))")
+def template(words: str, named: bool = False) -> Column:
+    """Slot words with their values taken out; words that may be names are names if ``named``."""
+    first = f"'{_NAME}'" if named else "substr(w, 2)"
+    return F.expr(f"transform({words}, w -> if(w < '{_NUMBER}' or w >= '{_END}', w, if(w < '{_POINT}', left(w, 1), if(w >= '{_FIRST}', {first}, w))))")
 
 
 def _windows(df: DataFrame, *keep: str) -> DataFrame:
@@ -61,7 +67,12 @@ def _windows(df: DataFrame, *keep: str) -> DataFrame:
     Nothing else stands beside the windows: Spark copies such columns for each of them.
     """
     words = df.filter(F.col("text").isNotNull()).select(*keep, slot_words(F.col("text")).alias("words"))
-    return words.select(*keep, template("words").alias("shape")).select(*keep, F.posexplode(window_hashes("shape", WIDTH)).alias("at", "hash"))
+    shapes = words.select(*keep, template("words").alias("plain"), template("words", named=True).alias("named"))
+    # The second hash of a window is NULL where it equals the first.
+    other = F.zip_with("_plain", "_named", lambda a, b: F.when(a != b, b))
+    hashes = shapes.select(*keep, window_hashes("plain", WIDTH).alias("_plain"), window_hashes("named", WIDTH).alias("_named"))
+    both = hashes.select(*keep, F.size("_plain").alias("_n"), F.concat("_plain", other).alias("_both"))
+    return both.select(*keep, "_n", F.posexplode("_both").alias("at", "hash")).filter("hash is not null").select(*keep, F.expr("at % _n").alias("at"), "hash")
 
 
 def _with_words(windows: DataFrame, df: DataFrame, key: str, name: str) -> DataFrame:
@@ -77,7 +88,7 @@ def _with_words(windows: DataFrame, df: DataFrame, key: str, name: str) -> DataF
     found = windows.join(texts, F.col(key).eqNullSafe(F.col("_key")))
     found = found.withColumn(name, F.slice("_words", F.col("at") + 1, WIDTH)).drop("_key", "_words")
     # Rows that share a key have several texts: keep the one that the window is from.
-    return found.filter(F.xxhash64(template(name)) == F.col("hash"))
+    return found.filter(F.col("hash").isin(F.xxhash64(template(name)), F.xxhash64(template(name, named=True))))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id", text: str = "text") -> DataFrame:
@@ -89,11 +100,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item:
     key are judged together.
     """
     is_slot = lambda w: (w >= _NUMBER) & (w < _POINT)
+    may_be_name = lambda w: (w >= _FIRST) & (w < _END)
+    value = lambda w: F.when(((w >= _NAME) & (w < _UNIT)) | may_be_name(w), F.substring(w, 2, 1 << 30)).otherwise(w)
+    as_name = F.col("hash") != F.xxhash64(template("asked"))
     items = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text"))
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     asked = (
         _with_words(_windows(items, "item").checkpoint(), items, "item", "asked")
-        .filter(F.size(F.filter(F.array_distinct("asked"), lambda w: ~is_slot(w))) >= MIN_WORDS)
+        .filter(F.size(F.filter(F.array_distinct("asked"), lambda w: ~is_slot(w) & ~(as_name & may_be_name(w)))) >= MIN_WORDS)
         .select("item", F.col("at").alias("item_at"), "hash", "asked")
         .checkpoint()
     )
@@ -102,7 +116,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item:
     parts = [searched.join(F.broadcast(asked.filter(F.pmod("hash", F.lit(blocks)) == k)), "hash") for k in range(blocks)]
     hits = _with_words(reduce(DataFrame.union, parts).checkpoint(), texts, "key", "window").select(
         "key", "item", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
-        F.filter(F.arrays_zip("asked", "window"), lambda p: is_slot(p["asked"])).alias("slots"),
+        F.transform(
+            # A word that may be a name and stayed the same is an ordinary word.
+            F.filter(F.arrays_zip("asked", "window"), lambda p: is_slot(p["asked"]) | (may_be_name(p["asked"]) & (value(p["asked"]) != value(p["window"])))),
+            lambda p: F.struct(value(p["asked"]).alias("asked"), value(p["window"]).alias("window")),
+        ).alias("slots"),
     )
     places = (
         hits.groupBy("key", "item", "shift")
@@ -111,7 +129,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item:
         # Each value beyond the first that a slot value maps to is one contradiction.
         .filter(F.size("slots") - F.col("values") <= (1 - CONSISTENT) * F.col("values"))
     )
-    sizes = asked.groupBy(F.col("item").alias("_item")).agg(F.count(F.lit(1)).alias("windows"))
+    sizes = asked.groupBy(F.col("item").alias("_item")).agg(F.countDistinct("item_at").alias("windows"))
     return (
         places.groupBy("key", "item")
         .agg(

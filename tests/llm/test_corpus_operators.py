@@ -189,6 +189,14 @@ def test_changed_questions_are_found_only_with_consistent_slots(spark):
     assert sorted(r.doc_id for r in decontamination.remove_leaks(documents(spark, texts), bench).collect()) == [2, 3, 4, 5]
 
 
+def test_questions_with_another_name_at_the_start_of_sentences_are_found(spark):
+    ask = "{a} has 5 apples. {a} buys 3 more. How many apples does {a} have?"
+    bench = spark.createDataFrame([(1, ask.format(a="Tom"))], "item_id bigint, text string")
+    texts = [ask.format(a="Ann"), "Now this. " + ask.format(a="Tom"), ask.format(a="Tom").lower().replace("does tom", "does Tom"), prose(1, 60)]
+    got = {r.doc_id: r.changed for r in decontamination.find_leaks(documents(spark, texts), bench).collect()}
+    assert got[0] and got[1] is False and 3 not in got
+
+
 def test_archives_round_trip_and_mark_revisits(spark):
     pages = [(3, "u", "same é"), (1, "u\n2", "same é"), (2, None, None), (5, "x", ""), (None, "y", "same é"), (7, "z", "solo" * 50_000)]
     got = {r.page_id: r for r in warc.archive_pages(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
