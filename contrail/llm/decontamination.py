@@ -22,8 +22,11 @@ from contrail.llm.frames import fresh, window_hashes
 WIDTH, MIN_WINDOWS = 8, 5
 #: Words of a window, apart from placeholders, below which it says too little to count.
 MIN_WORDS = 4
-#: Share of a question's slot values that must each have one counterpart in the document.
+#: Share of a question's slots that must hold their value's most frequent counterpart.
 CONSISTENT = 0.8
+#: Windows in one place, or all of the question's, that let equal numbers have different
+#: counterparts: one number may play several roles.
+LONG_RUN = 9
 #: Benchmark windows that are broadcast at once; a larger benchmark is searched in blocks.
 BROADCAST_ROWS = 1 << 17
 
@@ -91,6 +94,15 @@ def _with_words(windows: DataFrame, df: DataFrame, key: str, name: str) -> DataF
     return found.filter(F.col("hash").isin(F.xxhash64(template(name)), F.xxhash64(template(name, named=True))))
 
 
+def _consistent(slots: Column) -> Column:
+    """Whether enough slots hold the most frequent counterpart of their value."""
+    pairs = F.transform(slots, lambda s: F.struct(s["asked"], s["window"]))
+    times = F.transform(F.array_distinct(pairs), lambda p: F.struct(p["asked"].alias("asked"), F.size(F.filter(pairs, lambda q: q == p)).alias("n")))
+    most = F.transform(F.array_distinct(times["asked"]), lambda v: F.array_max(F.filter(times, lambda t: t["asked"] == v)["n"]))
+    agreed = F.aggregate(most, F.lit(0), lambda total, n: total + n)
+    return agreed * 100 >= F.size(slots) * round(CONSISTENT * 100)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id", text: str = "text") -> DataFrame:
     """``(key, item, n_windows, coverage, changed)``: the benchmark items that documents contain.
 
@@ -118,25 +130,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item:
         "key", "item", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
         F.transform(
             # A word that may be a name and stayed the same is an ordinary word.
-            F.filter(F.arrays_zip("asked", "window"), lambda p: is_slot(p["asked"]) | (may_be_name(p["asked"]) & (value(p["asked"]) != value(p["window"])))),
-            lambda p: F.struct(value(p["asked"]).alias("asked"), value(p["window"]).alias("window")),
+            F.filter(F.arrays_zip("asked", "window", F.sequence("item_at", F.col("item_at") + WIDTH - 1).alias("at")), lambda p: is_slot(p["asked"]) | (may_be_name(p["asked"]) & (value(p["asked"]) != value(p["window"])))),
+            lambda p: F.struct(p["at"].alias("at"), value(p["asked"]).alias("asked"), value(p["window"]).alias("window")),
         ).alias("slots"),
     )
+    sizes = asked.groupBy(F.col("item").alias("_item")).agg(F.countDistinct("item_at").alias("windows")).checkpoint()
     places = (
         hits.groupBy("key", "item", "shift")
         .agg(F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
-        .withColumn("values", F.size(F.array_distinct(F.col("slots.asked"))))
-        # Each value beyond the first that a slot value maps to is one contradiction.
-        .filter(F.size("slots") - F.col("values") <= (1 - CONSISTENT) * F.col("values"))
+        .join(sizes, F.col("item").eqNullSafe(F.col("_item")))
+        .withColumn("long", F.size("found") >= F.least(F.lit(LONG_RUN), F.col("windows")))
+        .filter(_consistent(F.filter("slots", lambda s: ~(F.col("long") & s["asked"].startswith(_NUMBER)))))
     )
-    sizes = asked.groupBy(F.col("item").alias("_item")).agg(F.countDistinct("item_at").alias("windows"))
     return (
-        places.groupBy("key", "item")
+        places.groupBy("key", "item", "windows")
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_set("found")))).alias("n_windows"),
             F.max(F.exists("slots", lambda p: p["asked"] != p["window"])).alias("changed"),
         )
-        .join(sizes, F.col("item").eqNullSafe(F.col("_item")))
         .filter(F.col("n_windows") >= F.least(F.lit(MIN_WINDOWS), F.col("windows")))
         .select(F.col("key").alias(key), F.col("item").alias(item), "n_windows", (F.col("n_windows") / F.col("windows")).alias("coverage"), "changed")
     )

@@ -197,6 +197,13 @@ def test_questions_with_another_name_at_the_start_of_sentences_are_found(spark):
     assert got[0] and got[1] is False and 3 not in got
 
 
+def test_one_number_in_two_roles_may_become_two(spark):
+    ask = "A box holds {} red pens and {} blue pens for the school. How many pens does the box hold?"
+    bench = spark.createDataFrame([(1, ask.format(2, 2))], "item_id bigint, text string")
+    docs = documents(spark, [ask.format(3, 4), ask.format(2, 2), ask.format(5, 5)])
+    assert {r.doc_id: r.changed for r in decontamination.find_leaks(docs, bench).collect()} == {0: True, 1: False, 2: True}
+
+
 def test_archives_round_trip_and_mark_revisits(spark):
     pages = [(3, "u", "same é"), (1, "u\n2", "same é"), (2, None, None), (5, "x", ""), (None, "y", "same é"), (7, "z", "solo" * 50_000)]
     got = {r.page_id: r for r in warc.archive_pages(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
