@@ -30,6 +30,8 @@ BACKGROUND = 4000
 PIECE = 12
 #: Share of a template's weighted n-grams that a paragraph must have.
 AGREEMENT = 0.5
+#: Words in a line that can be part of a wrapped paragraph, and lines that such a paragraph has at most.
+WRAPPED_WORDS, WRAPPED_LINES = 30, 16
 #: Share of held-out ordinary paragraphs that may look like a licence.
 FALSE_ALARMS = 0.001
 
@@ -111,12 +113,13 @@ def family_scores(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
     ``found`` lists those n-grams. All other paragraphs are ``unknown``.
     """
     keys = [c for c in paragraphs.columns if c != "words"]
+    return _judged(paragraphs.select(*keys, F.explode(ngrams("words")).alias("gram")).join(F.broadcast(model.weights), "gram"), model, keys)
+
+
+def _judged(weighted: DataFrame, model: LicenceModel, keys: list[str]) -> DataFrame:
+    """Family and probability of each of ``keys`` from the ``weights`` of its distinct n-grams."""
     sums = [F.sum(F.col("weights")[k]).alias(f"_{k}") for k in range(len(model.families))]
-    summed = (
-        paragraphs.select(*keys, F.explode(ngrams("words")).alias("gram"))
-        .join(F.broadcast(model.weights), "gram")
-        .groupBy(*keys).agg(*sums, F.collect_set("gram").alias("found"))
-    )
+    summed = weighted.groupBy(*keys).agg(*sums, F.collect_set("gram").alias("found"))
     logits = F.array(*(F.col(f"_{k}") + b for k, b in enumerate(model.biases)))
     return (
         summed.select(*keys, "found", logits.alias("logits"))
@@ -132,12 +135,49 @@ def family_scores(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
 def find_licences(docs: DataFrame, model: LicenceModel, known: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, paragraph, family, probability, agreement)`` of every licence paragraph.
 
-    Paragraphs are the lines of a text, counted from 0. ``agreement`` is the share
+    Paragraphs are the lines of a text, counted from 0. A notice wrapped over
+    several short lines is reported at the first that has a part of it and is no notice itself. ``agreement`` is the share
     of the closest template's weighted n-grams that the paragraph has. NULL and
     empty texts have none; repeated rows are reported each.
     """
-    lines = docs.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), F.posexplode(F.split(text, "\n")).alias("paragraph", "line"))
-    scored = family_scores(lines.select("key", "row", "paragraph", paragraph_words("line").alias("words")), model).filter(F.col("probability") >= model.cutoff)
+    lines = F.split(text, "\n")
+    follow = F.transform(lines, lambda line, i: F.struct(line.alias("line"), F.substring(F.coalesce(F.get(lines, i + 1), F.lit("")), 1, 100).alias("next")))
+    words = (
+        # The row's number comes first: beside the lines, each of them would get its own.
+        docs.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), follow.alias("lines"))
+        .select("key", "row", F.posexplode("lines").alias("paragraph", "at"))
+        .select("key", "row", "paragraph", F.col("at.line").alias("line"), F.col("at.next").alias("next"))
+        .select("key", "row", "paragraph", paragraph_words("line").alias("words"), paragraph_words("next").alias("next"))
+        .withColumn("short", F.size("words") <= WRAPPED_WORDS)
+    )
+    # N-grams that run on into the next line count for wrapped paragraphs only.
+    over = F.concat(F.expr("slice(words, greatest(size(words) - 1, 1), 2)"), F.slice("next", 1, 2))
+    grams = words.select("key", "row", "paragraph", "short", ngrams("words").alias("own"), F.when(F.col("short"), over).otherwise(F.array().cast("array<string>")).alias("over"))
+    hits = (
+        grams.select("key", "row", "paragraph", "short", F.size("own").alias("n"), F.posexplode(F.concat("own", F.array_except(ngrams("over"), "own"))).alias("at", "gram"))
+        .join(F.broadcast(model.weights), "gram")
+        .checkpoint()
+    )
+    single = confirmed(_judged(hits.filter("at < n"), model, ["key", "row", "paragraph"]), model, known).checkpoint()
+    # Each line is in two windows, so that every run of up to WRAPPED_LINES lines is whole in one.
+    near = (
+        hits.filter("short").join(single.select("row", "paragraph"), ["row", "paragraph"], "left_anti")
+        .withColumn("window", F.explode(F.array(F.floor(F.col("paragraph") / WRAPPED_LINES), F.floor(F.col("paragraph") / WRAPPED_LINES) - 1)))
+        .groupBy("key", "row", "window", "gram").agg(F.min("paragraph").alias("first"), F.first("weights").alias("weights"))
+        .checkpoint()
+    )
+    firsts = near.groupBy("row", "window").agg(F.min("first").alias("paragraph"))
+    wrapped = (
+        confirmed(_judged(near, model, ["key", "row", "window"]), model, known).join(firsts, ["row", "window"])
+        .groupBy("key", "row", "paragraph", "family").agg(F.max("probability").alias("probability"), F.max("agreement").alias("agreement"))
+    )
+    columns = [F.col("key").alias(key), "paragraph", "family", "probability", "agreement"]
+    return single.select(*columns).union(wrapped.select(*columns))
+
+
+def confirmed(scored: DataFrame, model: LicenceModel, known: DataFrame) -> DataFrame:
+    """The rows of ``scored`` that are sure enough and agree with a template of their family, with ``agreement``."""
+    scored = scored.filter(F.col("probability") >= model.cutoff)
     weighted = model.weights.select(F.collect_set("gram").alias("weighted"))
     forms = (
         known.join(F.broadcast(weighted))
@@ -148,7 +188,7 @@ def find_licences(docs: DataFrame, model: LicenceModel, known: DataFrame, key: s
     closest = F.array_max(F.transform("forms", lambda form: F.size(F.array_intersect(form, F.col("found"))) / F.size(form)))
     return (
         scored.join(F.broadcast(forms), F.col("family") == F.col("_family"))
-        .select(F.col("key").alias(key), "paragraph", "family", "probability", closest.alias("agreement"))
+        .withColumn("agreement", closest).drop("_family", "forms", "found")
         .filter(F.col("agreement") >= AGREEMENT)
     )
 

@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -286,3 +287,12 @@ def test_licence_notices_are_found_by_family(spark):
     texts = [f"{prose(i, 30)}\n{notices[i % 3]}\n{prose(50 + i, 30)}" for i in range(9)] + [prose(i, 60) for i in range(100, 130)] + [None, ""]
     got = {(r.doc_id, r.paragraph): r.family for r in licences.document_licences(documents(spark, texts)).collect()}
     assert got == {(i, 1): ("mit", "gpl", "proprietary")[i % 3] for i in range(9)}
+
+
+def test_wrapped_licence_headers_are_found(spark):
+    known = dict((p[:20], (f, p)) for f, p in licences.LICENCE_PARAGRAPHS)
+    chosen = [known[k] for k in ("Permission is hereby", "This Source Code For", "This library is free")]
+    texts = [prose(i, 30) + "\n\n" + "\n".join(f"# {line}" for line in textwrap.wrap(p, 70)) + "\n\n" + prose(50 + i, 30) for i, (_, p) in enumerate(chosen)]
+    docs = documents(spark, texts + [prose(i, 60) for i in range(100, 130)])
+    got = {(r.doc_id, r.family) for r in licences.document_licences(docs).collect()}
+    assert got == {(i, f) for i, (f, _) in enumerate(chosen)}
