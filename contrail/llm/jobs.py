@@ -4,7 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.llm import decontamination, language, language_model, licences, mixing, near_duplicates, quality_model, quality_rules, sharding, warc
+from contrail.llm import (
+    decontamination,
+    fill_in_middle,
+    importance,
+    language,
+    language_model,
+    licences,
+    mixing,
+    near_duplicates,
+    quality_model,
+    quality_rules,
+    repeats,
+    sharding,
+    warc,
+)
 from contrail.llm.frames import read_corpus
 
 
@@ -56,3 +70,18 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document the target mix of sources takes."""
     return mixing.source_mix(read_corpus(spark, folder, "documents"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that look most like the benchmark, drawn by importance."""
+    return importance.resampled_documents(read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "benchmark"))
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents rearranged to train filling in a missing middle."""
+    return fill_in_middle.rearranged_documents(read_corpus(spark, folder, "documents"))
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages that occur more than once in the corpus."""
+    return repeats.unrepeated_documents(read_corpus(spark, folder, "documents"))
