@@ -75,7 +75,7 @@ def _windows(df: DataFrame, *keep: str) -> DataFrame:
     other = F.zip_with("_plain", "_named", lambda a, b: F.when(a != b, b))
     hashes = shapes.select(*keep, window_hashes("plain", WIDTH).alias("_plain"), window_hashes("named", WIDTH).alias("_named"))
     both = hashes.select(*keep, F.size("_plain").alias("_n"), F.concat("_plain", other).alias("_both"))
-    return both.select(*keep, "_n", F.posexplode("_both").alias("at", "hash")).filter("hash is not null").select(*keep, F.expr("at % _n").alias("at"), "hash")
+    return both.select(*keep, "_n", F.posexplode_outer("_both").alias("at", "hash")).filter("hash is not null").select(*keep, F.expr("at % _n").alias("at"), "hash")
 
 
 def _with_words(windows: DataFrame, df: DataFrame, key: str, name: str) -> DataFrame:
