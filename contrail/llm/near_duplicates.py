@@ -28,10 +28,9 @@ from contrail.llm.frames import fresh
 from contrail.operators.graph import connected_components
 
 SHINGLE, SIMILARITY = 5, 0.8
-#: Samples in a band at its coarsest, then after each refinement; a finer bucket parts
-#: documents that share only a passage.
-BANDS, LEVELS = 20, (6, 8, 10)
-BINS = BANDS * LEVELS[0]
+#: Samples of a text, bands, and samples in a band. Of two texts with a similarity of 0.8
+#: 99 % meet in some band, of those with 0.6 a quarter and of those with 0.5 one in twenty.
+BINS, BANDS, ROWS = 120, 60, 10
 #: Document frequencies are counted per hashed shingle.
 DF_BITS = 16
 #: Added to a shingle's share of documents: those in far fewer documents weigh about the
@@ -39,10 +38,8 @@ DF_BITS = 16
 DF_FLOOR = 0.1
 #: Samples that must agree, as a share, before two texts are compared word by word.
 LIKELY = 0.62
-#: Signatures travel to the pairs, not the pairs to them, if there are at most this many.
-BROADCAST_SIGNATURES = 1 << 16
 #: How many times more hubs a bucket has in each round.
-MORE_HUBS = 8
+MORE_HUBS = 16
 #: Texts to compare are picked without a shuffle of all texts if there are at most this many.
 BROADCAST_NODES = 1 << 20
 
@@ -137,16 +134,14 @@ def samples(n: int, rows: np.ndarray, ids: np.ndarray, weights: np.ndarray) -> n
 
 
 def band_keys(signature: np.ndarray) -> np.ndarray:
-    """Bucket keys of each row, one per band and level."""
+    """Bucket keys of each row, one per band. Each band has a selection of samples of its own."""
+    choose = np.random.RandomState(0)
     keys = []
     for band in range(BANDS):
         total = np.full(len(signature), band + 1, np.uint64)
-        for k in range(LEVELS[-1]):
-            # A band's first samples lie far apart; the finer levels borrow from other bands.
-            at = (band + k * BANDS) % BINS if k < LEVELS[0] else (band + 7 * k + 3) % BINS
+        for at in choose.permutation(BINS)[:ROWS]:
             total = tb.mix(total * np.uint64(0x9E3779B97F4A7C15) + signature[:, at])
-            if k + 1 in LEVELS:
-                keys.append(total)
+        keys.append(total)
     return np.stack(keys, axis=1)
 
 
@@ -231,11 +226,9 @@ def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     while True:
         hubs = _hubs(members, many).checkpoint()
         pairs = members.join(hubs, "key").filter("part != hub_part").select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")).distinct()
-        asked = signatures.join(members.select("node").distinct(), "node", "left_semi").checkpoint()
-        near = F.broadcast if asked.count() <= BROADCAST_SIGNATURES else lambda df: df
         likely = (
-            pairs.join(near(asked), "node")
-            .join(near(asked.toDF("hub", "other")), "hub")
+            pairs.join(signatures, "node")
+            .join(signatures.toDF("hub", "other"), "hub")
             .select("node", "hub", "signature", "other")
             .mapInArrow(_agreeing, "node bigint, hub bigint")
             .checkpoint()
