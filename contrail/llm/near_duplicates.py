@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 from contrail.llm import textbytes as tb
 from contrail.llm.frames import fresh
 from contrail.operators.graph import connected_components
+from contrail.session import stored
 
 SHINGLE, SIMILARITY = 5, 0.8
 #: Samples of a text, bands, and samples in a band. Of two texts with a similarity of 0.8
-#: 99 % meet in some band, of those with 0.6 a quarter and of those with 0.5 one in twenty.
-BINS, BANDS, ROWS = 120, 60, 10
+#: 99 % meet in some band, of those with 0.6 four in ten and of those with 0.5 one in ten.
+BINS, BANDS, ROWS = 120, 60, 9
 #: Document frequencies are counted per hashed shingle.
 DF_BITS = 16
 #: Added to a shingle's share of documents: those in far fewer documents weigh about the
@@ -200,7 +201,7 @@ def _comparer(idf: np.ndarray, similarity: float):
 def _unsettled(members: DataFrame) -> DataFrame:
     """The ``(key, node, part)`` rows of buckets whose members are in several parts, with the bucket's size ``n``."""
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("part").alias("least"), F.max("part").alias("most"))
-    return members.join(sizes.filter("least != most").select("key", "n"), "key").checkpoint()
+    return stored(members.join(sizes.filter("least != most").select("key", "n"), "key"))
 
 
 def _hubs(members: DataFrame, many: int) -> DataFrame:
@@ -224,25 +225,23 @@ def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     members = _unsettled(signed.select(F.explode("keys").alias("key"), "node", F.col("node").alias("part")))
     parts, many = None, 1
     while True:
-        hubs = _hubs(members, many).checkpoint()
+        hubs = stored(_hubs(members, many))
         pairs = members.join(hubs, "key").filter("part != hub_part").select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")).distinct()
-        likely = (
+        likely = stored(
             pairs.join(signatures, "node")
             .join(signatures.toDF("hub", "other"), "hub")
             .select("node", "hub", "signature", "other")
             .mapInArrow(_agreeing, "node bigint, hub bigint")
-            .checkpoint()
         )
-        wanted = likely.select("node").union(likely.select("hub")).distinct().checkpoint()
+        wanted = stored(likely.select("node").union(likely.select("hub")).distinct())
         if wanted.count() <= BROADCAST_NODES:
             wanted = F.broadcast(wanted)
         own = texts.join(wanted, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
-        found = (
+        found = stored(
             likely.join(own, "node")
             .join(own.toDF("hub", "other"), "hub")
             .select("node", "hub", "text", "other")
             .mapInArrow(_comparer(idf, similarity), "src bigint, dst bigint")
-            .checkpoint()
         )
         parts = connected_components(found if parts is None else parts.toDF("src", "dst").union(found))
         rest = members.join(hubs.select("key", F.col("hub").alias("node")), ["key", "node"], "left_anti")

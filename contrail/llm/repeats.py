@@ -142,7 +142,7 @@ def _one_by_one(pieces: DataFrame, width: int) -> DataFrame:
     each = pieces.select("doc", "place", "anchor", "text", F.explode(F.sequence(F.lit(0), F.expr("cast(place & 255 as int) - 1"))).alias("k"))
     string = F.substring("text", F.col("k") + 1, F.lit(width))
     strings = each.select("doc", ((F.shiftright("place", 16) + F.col("k")) * 65536 + 1).alias("place"), F.xxhash64("anchor", string).alias("a"), F.xxhash64(string, "anchor").alias("b"))
-    often = strings.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    often = strings.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").checkpoint()
     return strings.join(often, ["a", "b"], "left_semi").select("doc", "place")
 
 
@@ -152,11 +152,12 @@ def repeated_strings(texts: DataFrame, width: int = WIDTH, merged: int = MERGED)
     ``place >> 16`` is the byte at which the first string of a run begins, ``place & 255`` how many begin in a row.
     """
     pieces = texts.filter(F.octet_length("text") >= width).select("doc", "text").mapInArrow(_cutter(width), "doc bigint, place bigint, anchor bigint, piece bigint")
-    shared = pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
+    # What is counted is stored before it is joined: Spark then splits the rows of a frequent key.
+    shared = pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor").checkpoint()
     found = pieces.join(shared, "anchor").checkpoint()
     kinds = found.groupBy("anchor", "piece").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "place")).alias("first")).checkpoint()
     whole = found.join(kinds.filter("n > 1").select("anchor", "piece"), ["anchor", "piece"], "left_semi").select("doc", "place")
-    mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
+    mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").checkpoint()
     wanted = kinds.join(mixed, "anchor").groupBy("first.doc").agg(F.collect_list(F.struct("first.place", "anchor", "kinds")).alias("pieces"))
     spelled = (
         texts.join(wanted, "doc").dropDuplicates(["doc"]).select("doc", "text", "pieces")
