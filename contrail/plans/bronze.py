@@ -7,16 +7,23 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators.clean import normalize_nulls
-from contrail.sources.csv import read_csv_permissive
-from contrail.sources.raw import read_raw_inputs
+from contrail.sources.csv import csv_records, read_csv, read_csv_lines
+from contrail.sources.raw import FLIGHT_TEXT_COLUMNS, read_raw_inputs
 from contrail.sources.tables import Warehouse
 
 BRONZE_TABLES = {"flights": "flights_bronze", "airlines": "airlines_bronze", "airports": "airports_bronze"}
 
 
 def ingest_raw(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
-    """Read each named CSV file (all text, '' as NULL) and normalise null markers."""
-    return {name: normalize_nulls(read_csv_permissive(spark, path)) for name, path in paths.items()}
+    """Read the CSV files named ``flights``, ``airlines`` and ``airports`` as text; null markers become NULL.
+
+    Flight files are read line by line: each line after the first is a record, however
+    many fields it has, unless it is empty. The lookups are ordinary CSV with a header.
+    """
+    frames = {name: normalize_nulls(read_csv(spark, path)) for name, path in paths.items() if name != "flights"}
+    if "flights" in paths:
+        frames["flights"] = csv_records(read_csv_lines(spark, paths["flights"]), FLIGHT_TEXT_COLUMNS).drop("line_no")
+    return frames
 
 
 def bronze_frames(spark: SparkSession, source: str) -> dict[str, DataFrame]:

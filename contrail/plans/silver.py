@@ -80,8 +80,11 @@ def clean_airlines(bronze: DataFrame) -> DataFrame:
     return deduplicate(trimmed, ["carrier"])
 
 
-def map_airports(bronze: DataFrame) -> DataFrame:
-    """Bronze airports mapped to silver columns, before filtering and deduplication."""
+def map_airports(bronze: DataFrame, keep=()) -> DataFrame:
+    """Bronze airports mapped to silver columns, before filtering and deduplication.
+
+    ``keep`` names extra columns to carry along.
+    """
     return select_renamed(
         bronze,
         {
@@ -94,6 +97,7 @@ def map_airports(bronze: DataFrame) -> DataFrame:
             "lat": parse_double(F.col("lat")),
             "lon": parse_double(F.col("lon")),
             "alt": parse_double(F.col("alt")),
+            **{c: c for c in keep},
         },
     )
 

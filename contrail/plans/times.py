@@ -54,11 +54,22 @@ def plus_minutes(ts: Column, minutes: Column) -> Column:
     return F.when(finite(minutes), F.timestamp_seconds(F.unix_micros(ts) / 1e6 + minutes * 60))
 
 
-def flight_times_utc(silver: DataFrame, zones: DataFrame) -> DataFrame:
+def reads_once(ts: Column, hhmm: Column, zone_id: Column) -> Column:
+    """Whether a zone's clock reads ``hhmm`` at an instant and not again when clocks are set back."""
+    local = F.from_utc_timestamp(ts, zone_id)
+    # Clocks are set back by half an hour, one or two hours.
+    shifts = F.array(*(F.lit(sign * minutes * 60) for minutes in (30, 60, 120) for sign in (-1, 1)))
+    again = F.exists(shifts, lambda s: F.from_utc_timestamp(F.timestamp_seconds(F.unix_seconds(ts) + s), zone_id) == local)
+    return zone_id.isNull() | ((F.unix_seconds(local) % 86400 == clock_minutes(hhmm) % 1440 * 60) & ~again)
+
+
+def flight_times_utc(silver: DataFrame, zones: DataFrame, exact: bool = False, keep=()) -> DataFrame:
     """Scheduled and actual departure and arrival of every silver flight as UTC instants.
 
     Scheduled arrival is the first instant at or after scheduled departure
-    whose local clock at the destination reads ``sched_arr_time``.
+    whose local clock at the destination reads ``sched_arr_time``. With ``exact``,
+    local times that a change of clocks skips or repeats give NULL. ``keep`` names
+    extra flight columns to carry along.
     """
     o = zones.select(F.col("faa").alias("_of"), F.col("zone_id").alias("_oz"), F.col("fixed_hours").alias("_oh"))
     d = zones.select(F.col("faa").alias("_df"), F.col("zone_id").alias("_dz"), F.col("fixed_hours").alias("_dh"))
@@ -66,6 +77,8 @@ def flight_times_utc(silver: DataFrame, zones: DataFrame) -> DataFrame:
     fdate = date_from_parts(F.col("year"), F.col("month"), F.col("day"))
     sched_dep = local_to_utc(wall_clock(fdate, F.col("sched_dep_time")), F.col("_oz"), F.col("_oh"))
     f = f.withColumn("sched_dep_utc", sched_dep)
+    if exact:
+        f = f.withColumn("sched_dep_utc", F.when(reads_once(F.col("sched_dep_utc"), F.col("sched_dep_time"), F.col("_oz")), F.col("sched_dep_utc")))
     dest_day = utc_date(utc_to_local(F.col("sched_dep_utc"), F.col("_dz"), F.col("_dh")))
     same_day = local_to_utc(wall_clock(dest_day, F.col("sched_arr_time")), F.col("_dz"), F.col("_dh"))
     next_day = local_to_utc(wall_clock(F.date_add(dest_day, 1), F.col("sched_arr_time")), F.col("_dz"), F.col("_dh"))
@@ -74,6 +87,8 @@ def flight_times_utc(silver: DataFrame, zones: DataFrame) -> DataFrame:
         F.when(F.col("sched_dep_utc").isNotNull(),
                F.when(same_day >= F.col("sched_dep_utc"), same_day).otherwise(next_day)),
     )
+    if exact:
+        f = f.withColumn("sched_arr_utc", F.when(reads_once(F.col("sched_arr_utc"), F.col("sched_arr_time"), F.col("_dz")), F.col("sched_arr_utc")))
     return f.select(
         *FLIGHT_KEY,
         "sched_dep_utc",
@@ -82,6 +97,7 @@ def flight_times_utc(silver: DataFrame, zones: DataFrame) -> DataFrame:
         plus_minutes(F.col("sched_arr_utc"), F.col("arr_delay")).alias("arr_utc"),
         "tailnum",
         "dep_time",
+        *keep,
     )
 
 

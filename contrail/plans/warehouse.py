@@ -16,6 +16,7 @@ from contrail.plans.gold import (
     build_dim_carrier,
     build_dim_date,
     build_dim_timezone,
+    build_gold,
     gold_frames,
     publish_gold,
 )
@@ -81,25 +82,36 @@ def _airports(spark: SparkSession, source: str) -> DataFrame:
     return clean_airports(bronze_frames(spark, source)["airports"])
 
 
-def dim_timezone(spark: SparkSession, source: str) -> DataFrame:
-    """The time zones of the airport lookup."""
-    return build_dim_timezone(_airports(spark, source))
+def _replaced(warehouse: Warehouse, rows: DataFrame, table: str) -> DataFrame:
+    warehouse.write(rows, "gold", table)
+    return warehouse.read("gold", table)
 
 
-def dim_airport(spark: SparkSession, source: str) -> DataFrame:
-    """The airports of the airport lookup, linked to their time zones."""
-    airports = _airports(spark, source)
-    return build_dim_airport(airports, build_dim_timezone(airports))
+# Each of these jobs replaces one dimension. A fact stored beside it may hold keys of the
+# old one, so without a warehouse the table goes into a new one.
 
 
-def dim_carrier(spark: SparkSession, source: str) -> DataFrame:
-    """The carriers of the airline lookup."""
-    return build_dim_carrier(clean_airlines(bronze_frames(spark, source)["airlines"]))
+def dim_timezone(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Replace the time zones of the airport lookup."""
+    return _replaced(warehouse or Warehouse.separate(spark), build_dim_timezone(_airports(spark, source)), "dim_timezone")
 
 
-def dim_date(spark: SparkSession, source: str) -> DataFrame:
-    """The dates flown; repeated flights add none, so they are not removed first."""
-    return build_dim_date(date_rule_filter(typed_raw_flights(spark, source)))
+def dim_airport(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Replace the airports of the airport lookup, and the time zones that they link to."""
+    wh = warehouse or Warehouse.separate(spark)
+    return _replaced(wh, build_dim_airport(_airports(spark, source), dim_timezone(spark, source, wh)), "dim_airport")
+
+
+def dim_carrier(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Replace the carriers of the airline lookup."""
+    airlines = clean_airlines(bronze_frames(spark, source)["airlines"])
+    return _replaced(warehouse or Warehouse.separate(spark), build_dim_carrier(airlines), "dim_carrier")
+
+
+def dim_date(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Replace the dates flown; repeated flights add none, so they are not removed first."""
+    dates = build_dim_date(date_rule_filter(typed_raw_flights(spark, source)))
+    return _replaced(warehouse or Warehouse.separate(spark), dates, "dim_date")
 
 
 def fact_flights(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -122,11 +134,15 @@ def layer_counts(bronze_flights: DataFrame, silver_flights: DataFrame, fact: Dat
 
 
 def layer_row_counts(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Refresh the warehouse, then count its stored bronze flights, silver flights and fact."""
-    wh = refresh_warehouse(spark, source, warehouse)
-    return layer_counts(
-        wh.read("bronze", BRONZE_TABLES["flights"]), wh.read("silver", SILVER_TABLES["flights"]), wh.read("gold", "fact_flights")
-    )
+    """Build bronze flights, silver flights and the fact, and count them; no other table is stored."""
+    wh = warehouse or Warehouse.separate(spark)
+    bronze = bronze_frames(spark, source)
+    publish_bronze(wh, {"flights": bronze["flights"]})
+    stored_bronze = wh.read("bronze", BRONZE_TABLES["flights"])
+    wh.write(clean_flights(stored_bronze), "silver", SILVER_TABLES["flights"])
+    silver = wh.read("silver", SILVER_TABLES["flights"])
+    gold = build_gold(spark, {"flights": silver, "airlines": clean_airlines(bronze["airlines"]), "airports": clean_airports(bronze["airports"])})
+    return layer_counts(stored_bronze, silver, _replaced(wh, gold["fact_flights"], "fact_flights"))
 
 
 def date_part_null_audit(flights: DataFrame) -> DataFrame:

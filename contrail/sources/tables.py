@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.session import scratch_root
+from contrail.session import new_scratch_dir, scratch_root
 
 DEFAULT_LAYERS = {"bronze": "bronze", "silver": "silver", "gold": "gold", "quarantine": "quarantine"}
 
@@ -53,6 +53,17 @@ def inline_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
     return spark.createDataFrame(list(rows), schema)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the folder at ``path`` holds a Parquet table."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as e:  # the folder is missing or holds no table yet
+        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e) or "does not exist" in str(e):
+            return False
+        raise
+
+
 def sql_over(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
     """Run SQL in which ``{name}`` placeholders refer to the given DataFrames."""
     return spark.sql(query, **frames)
@@ -79,6 +90,13 @@ class Warehouse:
         app = spark.sparkContext.applicationId
         return cls(spark, f"{scratch_root(spark)}/warehouse-{app}", fmt=fmt)
 
+    @classmethod
+    def separate(cls, spark: SparkSession, fmt: str = "parquet") -> "Warehouse":
+        """A new, empty warehouse below the scratch folder, with namespaces of its own."""
+        root = new_scratch_dir(spark, "warehouse")
+        tag = root.rsplit("-", 1)[1]
+        return cls(spark, root, {layer: f"{name}_{tag}" for layer, name in DEFAULT_LAYERS.items()}, fmt)
+
     def namespace(self, layer: str) -> str:
         return self.layers[layer]
 
