@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm import textbytes as tb
-from contrail.llm.frames import fresh
+from contrail.session import stored
 
 #: Bytes of a string that counts as repeated.
 WIDTH = 200
@@ -142,7 +142,7 @@ def _one_by_one(pieces: DataFrame, width: int) -> DataFrame:
     each = pieces.select("doc", "place", "anchor", "text", F.explode(F.sequence(F.lit(0), F.expr("cast(place & 255 as int) - 1"))).alias("k"))
     string = F.substring("text", F.col("k") + 1, F.lit(width))
     strings = each.select("doc", ((F.shiftright("place", 16) + F.col("k")) * 65536 + 1).alias("place"), F.xxhash64("anchor", string).alias("a"), F.xxhash64(string, "anchor").alias("b"))
-    often = strings.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").checkpoint()
+    often = stored(strings.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
     return strings.join(often, ["a", "b"], "left_semi").select("doc", "place")
 
 
@@ -153,15 +153,16 @@ def repeated_strings(texts: DataFrame, width: int = WIDTH, merged: int = MERGED)
     """
     pieces = texts.filter(F.octet_length("text") >= width).select("doc", "text").mapInArrow(_cutter(width), "doc bigint, place bigint, anchor bigint, piece bigint")
     # What is counted is stored before it is joined: Spark then splits the rows of a frequent key.
-    shared = pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor").checkpoint()
+    shared = stored(pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor"))
+    # A checkpoint keeps the many partitions that let Spark split a frequent piece.
     found = pieces.join(shared, "anchor").checkpoint()
-    kinds = found.groupBy("anchor", "piece").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "place")).alias("first")).checkpoint()
+    kinds = stored(found.groupBy("anchor", "piece").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "place")).alias("first")))
     whole = found.join(kinds.filter("n > 1").select("anchor", "piece"), ["anchor", "piece"], "left_semi").select("doc", "place")
-    mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").checkpoint()
+    mixed = stored(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1"))
     wanted = kinds.join(mixed, "anchor").groupBy("first.doc").agg(F.collect_list(F.struct("first.place", "anchor", "kinds")).alias("pieces"))
-    spelled = (
+    spelled = stored(
         texts.join(wanted, "doc").dropDuplicates(["doc"]).select("doc", "text", "pieces")
-        .mapInArrow(_spelled(width), "doc bigint, place bigint, anchor bigint, kinds bigint, text binary").checkpoint()
+        .mapInArrow(_spelled(width), "doc bigint, place bigint, anchor bigint, kinds bigint, text binary")
     )
     buckets = spelled.count() // _BUCKET + 1
     few = spelled.filter(F.col("kinds") <= merged).groupBy(F.pmod("anchor", F.lit(buckets))).applyInArrow(_merger(width), "doc bigint, place bigint")
