@@ -111,7 +111,8 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE, share: float = SHARE, k
     known = docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
     sizes = known.groupBy(F.col(lang).alias("_lang")).agg(F.count(F.lit(1)).alias("_n"))
     part = F.shiftrightunsigned(F.xxhash64(key), 11) * F.lit(2.0**-53)
-    chosen = known.join(sizes, F.col(lang) == F.col("_lang")).filter(part * F.col("_n") <= sample)
+    # One row per language is broadcast, so no text is shuffled to meet its language's size.
+    chosen = known.join(F.broadcast(sizes), F.col(lang) == F.col("_lang")).filter(part * F.col("_n") <= sample)
     counts = (
         chosen.select(F.col(lang).alias("lang"), letters(text).alias("text"))
         .mapInArrow(_count, "lang string, gram bigint, n bigint")
@@ -127,16 +128,18 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE, share: float = SHARE, k
 def identify_languages(docs: DataFrame, filters: LanguageFilter, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, lang_pred, score)`` of every document from its whole text.
 
-    Texts without a letter, and all texts if no language was learnt, are ``und``
-    with score 0. Equal hits go to the language that sorts first.
+    Texts without a letter (marks and digits are none), and all texts if no language
+    was learnt, are ``und`` with score 0. Equal hits go to the language that sorts first.
+    Repeated rows are each answered.
     """
     names = pa.array([*filters.languages, UNKNOWN])
     unknown = len(filters.languages)
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            lettered = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
             for block in tb.blocks(batch.column(1)):
-                blank = np.diff(block.offsets) <= 2
+                blank = ~lettered[block.first : block.first + len(block)]
                 if unknown:
                     best, score = filters.decide(block)
                 else:
@@ -151,7 +154,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilter, key: str = "doc
                 )
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, letters(text).alias("text")).mapInArrow(decide, f"`{key}` {kind}, lang_pred string, score double")
+    lettered = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+    return docs.select(key, letters(text).alias("text"), lettered.alias("lettered")).mapInArrow(decide, f"`{key}` {kind}, lang_pred string, score double")
 
 
 def document_languages(docs: DataFrame) -> DataFrame:

@@ -138,7 +138,8 @@ def expected_counts(pieces: Pieces, words: pa.Array) -> np.ndarray:
         before = _forward(found, logs, n)
         after = [np.zeros(len(text))]
         for i in range(n - 1, -1, -1):
-            after.insert(0, _log_sum([logs[s - 1][:, i] + after[s - 1] for s in range(1, min(len(logs), n - i) + 1)]))
+            after.append(_log_sum([logs[s - 1][:, i] + after[-s] for s in range(1, min(len(logs), n - i) + 1)]))
+        after.reverse()
         for s, (which, log) in enumerate(zip(found, logs), 1):
             share = np.exp(np.stack(before[: n - s + 1], 1) + log + np.stack(after[s:], 1) - before[-1][:, None])
             used = which >= 0

@@ -32,6 +32,8 @@ PIECE = 12
 AGREEMENT = 0.5
 #: Words in a line that can be part of a wrapped paragraph, and lines that such a paragraph has at most.
 WRAPPED_WORDS, WRAPPED_LINES = 30, 16
+#: The start of a line up to the end of its second word, whatever indents it.
+_TWO_WORDS = r"^[^\p{L}\p{M}\p{N}]*+[\p{L}\p{M}\p{N}]++(?:[^\p{L}\p{M}\p{N}]++[\p{L}\p{M}\p{N}]++)?"
 #: Share of held-out ordinary paragraphs that may look like a licence.
 FALSE_ALARMS = 0.001
 
@@ -140,14 +142,16 @@ def find_licences(docs: DataFrame, model: LicenceModel, known: DataFrame, key: s
     of the closest template's weighted n-grams that the paragraph has. NULL and
     empty texts have none; repeated rows are reported each.
     """
+    # Each line beside the next, in one pass: looking the next up by its number would split the text for every line.
     lines = F.split(text, "\n")
-    follow = F.transform(lines, lambda line, i: F.struct(line.alias("line"), F.substring(F.coalesce(F.get(lines, i + 1), F.lit("")), 1, 100).alias("next")))
+    follow = F.zip_with(lines, F.slice(lines, 2, 1 << 30), lambda line, after: F.struct(line.alias("line"), F.regexp_substr(after, F.lit(_TWO_WORDS)).alias("next")))
     words = (
         # The row's number comes first: beside the lines, each of them would get its own.
         docs.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), follow.alias("lines"))
-        .select("key", "row", F.posexplode("lines").alias("paragraph", "at"))
+        # The outer form: the other one would test the lines twice, once in a filter of its own.
+        .select("key", "row", F.posexplode_outer("lines").alias("paragraph", "at"))
         .select("key", "row", "paragraph", F.col("at.line").alias("line"), F.col("at.next").alias("next"))
-        .select("key", "row", "paragraph", paragraph_words("line").alias("words"), paragraph_words("next").alias("next"))
+        .select("key", "row", "paragraph", paragraph_words("line").alias("words"), F.coalesce(paragraph_words("next"), F.array().cast("array<string>")).alias("next"))
         .withColumn("short", F.size("words") <= WRAPPED_WORDS)
     )
     # N-grams that run on into the next line count for wrapped paragraphs only.

@@ -4,7 +4,9 @@
 ``spark.read.format("warc").load(folder)`` reads archives, these or others, plain
 or gzipped. Filters on header columns reach the reader, which parses a record's
 headers first and jumps over the payload of a record that nobody wants: every
-record is a gzip member that states its own length.
+record written here is a gzip member that states its own length.
+
+Each save adds archives to a folder, and a list of those it finished.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import math
 import posixpath
 import re
 import struct
@@ -51,7 +54,8 @@ HEADERS = {
     "refers_to": "warc-refers-to",
     "payload_digest": "warc-payload-digest",
 }
-_MANIFEST = "_archives.json"
+#: A save lists its archives in a file of its own, so saves don't replace each other's.
+_LIST, _PART = "_archives-{}.json", re.compile(r"part-[0-9a-f]{32}\.warc\.gz")
 _READ = 1 << 16
 #: Bytes of archives that one task reads, where files are smaller than that.
 _TASK_BYTES = 64 << 20
@@ -95,25 +99,45 @@ def encode_record(record: dict, date: str) -> bytes:
     return b"\x1f\x8b\x08\x04\0\0\0\0\0\xff" + struct.pack("<H", len(extra)) + extra + body + tail
 
 
-class _Member:
-    """Bytes of one record, decoded only as far as they are asked for."""
+class _Text:
+    """The plain text of an archive, decoded only as far as it is asked for.
+
+    An archive is plain or a row of gzip members, each of one record or of many.
+    """
 
-    def __init__(self, file, at: int):
-        self.file, self.at, self.text = file, at, b""
-        raw = file.read_at(_READ, at)
-        self.next = at + len(raw)
-        self.gzip = zlib.decompressobj(31) if raw[:2] == b"\x1f\x8b" else None
-        self.size = struct.unpack("<I", raw[16:20])[0] if self.gzip and raw[3] & 4 and raw[12:14] == b"sl" else None
-        self.raw = raw
+    def __init__(self, file):
+        self.file = file
+        self.jump(0)
+
+    def jump(self, at: int) -> None:
+        """Go on at byte ``at`` of the file, where a member begins."""
+        self.next, self.text, self.raw = at, b"", b""
+        self._read()
+        self._start_gzip()
+
+    def _read(self) -> bool:
+        raw = self.file.read_at(_READ, self.next)
+        self.next += len(raw)
+        self.raw += raw
+        return bool(raw)
+
+    def _start_gzip(self) -> None:
+        """Begin with the member at the start of ``raw``."""
+        if len(self.raw) < 24:
+            self._read()
+        self.gzip = zlib.decompressobj(31) if self.raw[:2] == b"\x1f\x8b" else None
+        self.alone, self.begun = None, False
+        if self.gzip and self.raw[3] & 4 and self.raw[12:14] == b"sl":
+            size, plain = struct.unpack("<II", self.raw[16:24])
+            self.alone = (self.next - len(self.raw) + size, plain)
 
     def _more(self) -> bool:
         if self.gzip and self.gzip.eof:
+            self.raw = self.gzip.unused_data
+            self._start_gzip()
+        if not self.raw and not self._read():
             return False
-        if not self.raw:
-            self.raw = self.file.read_at(_READ, self.next)
-            self.next += len(self.raw)
-        if not self.raw:
-            return False
+        self.begun = True
         if self.gzip:
             self.text += self.gzip.decompress(self.raw, _READ)
             self.raw = self.gzip.unconsumed_tail
@@ -121,34 +145,46 @@ class _Member:
             self.text, self.raw = self.text + self.raw, b""
         return True
 
-    def until(self, mark: bytes, start: int = 0) -> int:
-        """Position after the first ``mark``, or -1."""
-        while (found := self.text.find(mark, start)) < 0:
-            if not self._more():
-                return -1
-        return found + len(mark)
+    def lone_record(self) -> tuple[int, int] | None:
+        """Where the member ends and its plain length, if nothing of it was decoded yet and it states both."""
+        return None if self.begun else self.alone
 
-    def take(self, start: int, size: int) -> bytes:
-        chunks, have = [self.text[start:]], len(self.text) - start
-        while have < size:
+    def until(self, mark: bytes, most: float = math.inf) -> bytes:
+        """The text up to the end of the first ``mark``; empty, with nothing taken, if ``most`` bytes have none."""
+        start = 0
+        while (found := self.text.find(mark, start)) < 0:
+            start = max(0, len(self.text) - len(mark) + 1)
+            if len(self.text) >= most or not self._more():
+                return b""
+        end = found + len(mark)
+        if end > most:
+            return b""
+        out, self.text = self.text[:end], self.text[end:]
+        return out
+
+    def take(self, size: int) -> bytes:
+        chunks = []
+        while size > len(self.text):
+            chunks.append(self.text)
+            size -= len(self.text)
             self.text = b""
             if not self._more():
-                raise ValueError(f"a record at byte {self.at} ends early")
-            chunks.append(self.text)
-            have += len(self.text)
-        return b"".join(chunks)[:size]
-
-    def end(self, plain: int) -> int:
-        """Where the next record begins; ``plain`` is this one's length if it isn't compressed."""
-        if self.size:
-            return self.at + self.size
-        if not self.gzip:
-            return self.at + plain
-        while not self.gzip.eof:
+                raise ValueError("the archive ends inside a record")
+        chunks.append(self.text[:size])
+        self.text = self.text[size:]
+        return b"".join(chunks)
+
+    def skip(self, size: int) -> None:
+        while size > len(self.text):
+            size -= len(self.text)
             self.text = b""
+            if self.gzip is None:
+                # Plain text needs no decoding: go on behind it.
+                self.next, self.raw = self.next - len(self.raw) + size, b""
+                return
             if not self._more():
-                break
-        return self.next - len(self.gzip.unused_data)
+                return
+        self.text = self.text[size:]
 
 
 def _fields(head: bytes) -> dict[str, str]:
@@ -162,31 +198,33 @@ def read_archive(file, wanted: dict[str, set], payload: str) -> Iterator[tuple]:
     ``wanted`` maps header columns to accepted values. ``payload`` is ``read``,
     ``check`` (compare it with its digest, then drop it) or ``skip``.
     """
-    at, size = 0, file.size()
-    while at < size:
-        member = _Member(file, at)
-        start = member.until(b"\r\n\r\n")
-        if start < 0:
+    text = _Text(file)
+    while True:
+        lone = text.lone_record()
+        head = text.until(b"\r\n\r\n")
+        if not head:
             return
-        fields = _fields(member.text[: start - 4])
-        length = int(fields.get("content-length", 0))
+        fields = _fields(head)
+        left = length = int(fields.get("content-length", 0))
         row = {c: fields.get(h) for c, h in HEADERS.items()}
         for c in ("record_id", "refers_to"):
             row[c] = row[c] and row[c].strip("<>")
         row["payload_digest"] = row["payload_digest"] and row["payload_digest"].partition(":")[2]
         if all(row[c] in values for c, values in wanted.items()):
             count, body = length, None
-            skip = 0
             if fields.get("content-type", "").startswith("application/http"):
-                http_end = member.until(b"\r\n\r\n", start)
-                skip = http_end - start
-                count = int(_fields(member.text[start : http_end - 4]).get("content-length", length - skip))
+                http = text.until(b"\r\n\r\n", length)
+                left -= len(http)
+                count = int(_fields(http).get("content-length", left))
             if payload != "skip" and row["record_type"] != "revisit":
-                body = member.take(start + skip, length - skip)
+                body, left = text.take(left), 0
                 if row["payload_digest"] and digest(body) != row["payload_digest"]:
                     raise ValueError(f"the payload of {row['record_id']} doesn't match its digest")
             yield (*row.values(), count, body if payload == "read" else None)
-        at = member.end(start + length + 4)
+        if lone and lone[1] == (len(head) + length + 4) % (1 << 32):
+            text.jump(lone[0])
+        else:
+            text.skip(left + 4)
 
 
 @dataclass
@@ -208,15 +246,16 @@ class WarcReader(DataSourceReader):
                 yield f
 
     def partitions(self) -> list[Archives]:
-        """Archives in groups of about equal size; files of failed tasks aren't in the manifest and stay out."""
+        """Archives in groups of about equal size; files of failed tasks are on no list and stay out."""
         store, root = _open(self.path)
         found = {i.path: i.size for i in store.get_file_info(fs.FileSelector(root))}
-        manifest = posixpath.join(root, _MANIFEST)
-        if manifest in found:
-            with store.open_input_stream(manifest) as f:
-                paths = [posixpath.join(root, name) for name in json.loads(f.read())]
-        else:
-            paths = sorted(p for p in found if re.search(r"\.warc(\.gz)?$", p))
+        listed = set()
+        for path in found:
+            if re.fullmatch(_LIST.format("[0-9a-f]{32}"), posixpath.basename(path)):
+                with store.open_input_stream(path) as f:
+                    listed.update(json.loads(f.read()))
+        archives = (p for p in found if re.search(r"\.warc(\.gz)?$", p))
+        paths = sorted(p for p in archives if (name := posixpath.basename(p)) in listed or not _PART.fullmatch(name))
         groups, room = [], 0
         for path in paths:
             if found[path] > room:
@@ -258,7 +297,7 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[Written | None]) -> None:
         store, root = _open(self.path)
         store.create_dir(root, recursive=True)
-        with store.open_output_stream(posixpath.join(root, _MANIFEST)) as out:
+        with store.open_output_stream(posixpath.join(root, _LIST.format(uuid.uuid4().hex))) as out:
             out.write(json.dumps(sorted(m.name for m in messages if m)).encode())
 
 
@@ -276,6 +315,8 @@ class WarcDataSource(DataSource):
         return WarcReader(self.options)
 
     def writer(self, schema, overwrite: bool) -> WarcWriter:
+        if overwrite:
+            raise ValueError("archives are only added to a folder, never replaced; save to a new folder")
         return WarcWriter(self.options)
 
 

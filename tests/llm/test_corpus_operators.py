@@ -2,6 +2,7 @@
 
 import base64
 import collections
+import gzip
 import hashlib
 import math
 import random
@@ -296,3 +297,53 @@ def test_wrapped_licence_headers_are_found(spark):
     docs = documents(spark, texts + [prose(i, 60) for i in range(100, 130)])
     got = {(r.doc_id, r.family) for r in licences.document_licences(docs).collect()}
     assert got == {(i, f) for i, (f, _) in enumerate(chosen)}
+
+
+def test_several_saves_into_one_folder_are_read_together(spark, tmp_path):
+    warc.register_warc(spark)
+    for i in range(2):
+        page = spark.createDataFrame([(i, "u", f"page {i}")], "page_id bigint, url string, html string")
+        warc.page_records(page).write.format("warc").mode("append").save(str(tmp_path / "w"))
+    assert {bytes(r.payload) for r in spark.read.format("warc").load(str(tmp_path / "w")).collect()} == {b"page 0", b"page 1"}
+
+
+@pytest.mark.parametrize("form", ["plain", "one member", "member each", "pairs"])
+def test_foreign_archives_are_read_whole(tmp_path, form):
+    bodies = [b"", b"a\r\n\r\nb", bytes(range(256)) * 900, b"z"]
+    records = [
+        b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:%d>\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (i, len(body), body)
+        for i, body in enumerate(bodies)
+    ]
+    groups = {"one member": [records], "member each": [[r] for r in records], "pairs": [records[:2], records[2:]]}
+    data = b"".join(records) if form == "plain" else b"".join(gzip.compress(b"".join(g)) for g in groups[form])
+    file = pa.BufferReader(data)
+    assert [r[-1] for r in warc.read_archive(file, {}, "read")] == bodies
+    assert [(r[0], r[-1]) for r in warc.read_archive(file, {"record_id": {"urn:3"}}, "read")] == [("urn:3", b"z")]
+    assert [r[-2] for r in warc.read_archive(file, {}, "skip")] == [len(b) for b in bodies]
+
+
+def test_marks_and_digits_alone_have_no_language(spark):
+    docs = spark.createDataFrame([(i, "the cat sat on the mat", "en") for i in range(9)], "doc_id long, text string, lang string")
+    filters = language.fit_languages(docs)
+    odd = spark.createDataFrame([(1, "́́́ 12"), (2, None), (3, "the mat")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language.identify_languages(odd, filters).collect()} == {1: "und", 2: "und", 3: "en"}
+
+
+def test_expected_piece_use_adds_up_to_the_words_bytes(pieces):
+    words = [b"delay", b"a", b"internationalisation"]
+    counts = lattice.expected_counts(pieces, pa.array(words))
+    sizes = {}
+    for word in words:
+        text = bytes([lattice.START]) + word
+        for i in range(len(text)):
+            for j in range(i + 1, min(len(text), i + pieces.longest) + 1):
+                sizes[lattice._hash(text[i:j])] = j - i
+    length = np.array([sizes.get(int(h), 0) for h in pieces.hashes])
+    assert (counts * length).sum() == pytest.approx(sum(len(w) + 1 for w in words))
+
+
+def test_deeply_indented_licence_headers_are_found(spark):
+    family, header = next((f, p) for f, p in licences.LICENCE_PARAGRAPHS if p.startswith("This Source Code For"))
+    text = "\n".join(" " * 150 + line for line in textwrap.wrap(header, 60))
+    docs = documents(spark, [text] + [prose(i, 60) for i in range(100, 130)])
+    assert {(r.doc_id, r.family) for r in licences.document_licences(docs).collect()} == {(0, family)}
