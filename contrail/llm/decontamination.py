@@ -10,7 +10,6 @@ chance matches do not.
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +26,7 @@ CONSISTENT = 0.8
 #: Windows in one place, or all of the question's, that let equal numbers have different
 #: counterparts: one number may play several roles.
 LONG_RUN = 9
-#: Benchmark windows that are broadcast at once; a larger benchmark is searched in blocks.
+#: Rows of benchmark windows or text keys that are broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = 1 << 17
 
 UNITS = (
@@ -64,8 +63,8 @@ def template(words: str, named: bool = False) -> Column:
     return F.expr(f"transform({words}, w -> if(w < '{_NUMBER}' or w >= '{_END}', w, if(w < '{_POINT}', left(w, 1), if(w >= '{_FIRST}', {first}, w))))")
 
 
-def _windows(df: DataFrame, *keep: str) -> DataFrame:
-    """``keep`` with ``at`` and ``hash`` of each window of ``text``.
+def _windows(df: DataFrame, width: int, *keep: str) -> DataFrame:
+    """``keep`` with ``at`` and ``hash`` of each window of ``width`` words of ``text``.
 
     Nothing else stands beside the windows: Spark copies such columns for each of them.
     """
@@ -73,12 +72,12 @@ def _windows(df: DataFrame, *keep: str) -> DataFrame:
     shapes = words.select(*keep, template("words").alias("plain"), template("words", named=True).alias("named"))
     # The second hash of a window is NULL where it equals the first.
     other = F.zip_with("_plain", "_named", lambda a, b: F.when(a != b, b))
-    hashes = shapes.select(*keep, window_hashes("plain", WIDTH).alias("_plain"), window_hashes("named", WIDTH).alias("_named"))
+    hashes = shapes.select(*keep, window_hashes("plain", width).alias("_plain"), window_hashes("named", width).alias("_named"))
     both = hashes.select(*keep, F.size("_plain").alias("_n"), F.concat("_plain", other).alias("_both"))
     return both.select(*keep, "_n", F.posexplode_outer("_both").alias("at", "hash")).filter("hash is not null").select(*keep, F.expr("at % _n").alias("at"), "hash")
 
 
-def _with_words(windows: DataFrame, df: DataFrame, key: str, name: str) -> DataFrame:
+def _with_words(windows: DataFrame, df: DataFrame, width: int, key: str, name: str) -> DataFrame:
     """``windows`` with the slot words of each in column ``name``; only texts that have one are read."""
     keys = windows.select(F.col(key).alias("_key")).distinct().checkpoint()
     if keys.count() <= BROADCAST_ROWS:
@@ -89,7 +88,7 @@ def _with_words(windows: DataFrame, df: DataFrame, key: str, name: str) -> DataF
         .select(F.col(key).alias("_key"), slot_words(F.col("text")).alias("_words"))
     )
     found = windows.join(texts, F.col(key).eqNullSafe(F.col("_key")))
-    found = found.withColumn(name, F.slice("_words", F.col("at") + 1, WIDTH)).drop("_key", "_words")
+    found = found.withColumn(name, F.slice("_words", F.col("at") + 1, width)).drop("_key", "_words")
     # Rows that share a key have several texts: keep the one that the window is from.
     return found.filter(F.col("hash").isin(F.xxhash64(template(name)), F.xxhash64(template(name, named=True))))
 
@@ -107,30 +106,39 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item:
     """``(key, item, n_windows, coverage, changed)``: the benchmark items that documents contain.
 
     ``coverage`` is the share of the item's windows found, ``changed`` whether some
-    slot has another value than in the benchmark. NULL texts contain nothing, and
-    an item of fewer than :data:`WIDTH` words is in no document. Rows that share a
-    key are judged together.
+    slot has another value than in the benchmark. NULL texts contain nothing, and an
+    empty benchmark is in no document. An item of fewer than :data:`WIDTH` words is one
+    window of its own length; with under :data:`MIN_WORDS` different ones it says too
+    little to be found. Rows that share a key are judged together.
     """
+    items = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text"))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    length = F.size(slot_words(F.col("text")))
+    short = [r[0] for r in items.select(length.alias("n")).filter(F.col("n").between(MIN_WORDS, WIDTH - 1)).distinct().collect()]
+    found = [_find(texts, items, WIDTH)] + [_find(texts, items.filter(length == n), n) for n in sorted(short)]
+    return reduce(DataFrame.union, found).withColumnsRenamed({"key": key, "item": item})
+
+
+def _find(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """The result of :func:`find_leaks` for ``(key, text)`` and ``(item, text)`` rows and one window length."""
     is_slot = lambda w: (w >= _NUMBER) & (w < _POINT)
     may_be_name = lambda w: (w >= _FIRST) & (w < _END)
     value = lambda w: F.when(((w >= _NAME) & (w < _UNIT)) | may_be_name(w), F.substring(w, 2, 1 << 30)).otherwise(w)
     as_name = F.col("hash") != F.xxhash64(template("asked"))
-    items = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text"))
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     asked = (
-        _with_words(_windows(items, "item").checkpoint(), items, "item", "asked")
+        _with_words(_windows(items, width, "item").checkpoint(), items, width, "item", "asked")
         .filter(F.size(F.filter(F.array_distinct("asked"), lambda w: ~is_slot(w) & ~(as_name & may_be_name(w)))) >= MIN_WORDS)
         .select("item", F.col("at").alias("item_at"), "hash", "asked")
         .checkpoint()
     )
-    blocks = max(1, math.ceil(asked.count() / BROADCAST_ROWS))
-    searched = _windows(texts, "key")
-    parts = [searched.join(F.broadcast(asked.filter(F.pmod("hash", F.lit(blocks)) == k)), "hash") for k in range(blocks)]
-    hits = _with_words(reduce(DataFrame.union, parts).checkpoint(), texts, "key", "window").select(
+    # A large benchmark is joined by a shuffle of hashes; either way each text is read once.
+    wanted = F.broadcast(asked) if asked.count() <= BROADCAST_ROWS else asked
+    met = _windows(texts, width, "key").join(wanted, "hash").checkpoint()
+    hits = _with_words(met, texts, width, "key", "window").select(
         "key", "item", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
         F.transform(
             # A word that may be a name and stayed the same is an ordinary word.
-            F.filter(F.arrays_zip("asked", "window", F.sequence("item_at", F.col("item_at") + WIDTH - 1).alias("at")), lambda p: is_slot(p["asked"]) | (may_be_name(p["asked"]) & (value(p["asked"]) != value(p["window"])))),
+            F.filter(F.arrays_zip("asked", "window", F.sequence("item_at", F.col("item_at") + width - 1).alias("at")), lambda p: is_slot(p["asked"]) | (may_be_name(p["asked"]) & (value(p["asked"]) != value(p["window"])))),
             lambda p: F.struct(p["at"].alias("at"), value(p["asked"]).alias("asked"), value(p["window"]).alias("window")),
         ).alias("slots"),
     )
@@ -149,7 +157,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item:
             F.max(F.exists("slots", lambda p: p["asked"] != p["window"])).alias("changed"),
         )
         .filter(F.col("n_windows") >= F.least(F.lit(MIN_WINDOWS), F.col("windows")))
-        .select(F.col("key").alias(key), F.col("item").alias(item), "n_windows", (F.col("n_windows") / F.col("windows")).alias("coverage"), "changed")
+        .select("key", "item", "n_windows", (F.col("n_windows") / F.col("windows")).alias("coverage"), "changed")
     )
 
 

@@ -347,3 +347,18 @@ def test_deeply_indented_licence_headers_are_found(spark):
     text = "\n".join(" " * 150 + line for line in textwrap.wrap(header, 60))
     docs = documents(spark, [text] + [prose(i, 60) for i in range(100, 130)])
     assert {(r.doc_id, r.family) for r in licences.document_licences(docs).collect()} == {(0, family)}
+
+
+def test_short_questions_are_found_whole(spark):
+    bench = spark.createDataFrame([(1, "Who painted the old harbour?"), (2, "Why?"), (3, None), (4, "How many legs do 3 spiders have?")], "item_id long, text string")
+    texts = [prose(1, 20) + ". Who painted the old harbour? " + prose(2, 20), "Who painted the harbour? Why?", "how many legs do 7 spiders have", None, ""]
+    got = {(r.doc_id, r.item_id, r.changed) for r in decontamination.find_leaks(documents(spark, texts), bench).collect()}
+    assert got == {(0, 1, False), (2, 4, True)}
+    assert decontamination.find_leaks(documents(spark, texts), bench.limit(0)).count() == 0
+
+
+def test_a_long_text_is_searched_without_repeating_its_patterns(spark):
+    question = "A farmer has 12 sheep and sells 5 of them at the market. How many sheep does the farmer have left after that sale?"
+    docs = documents(spark, [prose(3, 20_000) + ". " + question.replace("12", "40") + " " + prose(4, 20_000)])
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(1, question)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.changed) for r in found] == [(0, 1, True)]
