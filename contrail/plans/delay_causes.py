@@ -15,17 +15,29 @@ from contrail.sources.zones import zone_offsets
 _DAY = 86400
 
 
-def current_flights(typed: DataFrame) -> DataFrame:
-    """One row per flight key, from its latest file, with delays that are numbers or NULL.
+VERSION_VALUES = ["dep_delay", "arr_delay", "sched_dep_time", "sched_arr_time", "tailnum"]
+
+
+def finite_delays(typed: DataFrame) -> DataFrame:
+    """``typed`` with delays that are numbers or NULL."""
+    return typed.withColumns({c: F.when(finite(F.col(c)), F.col(c)) for c in ("dep_delay", "arr_delay")})
+
 
-    Where the latest rows differ, the smallest departure delay counts, then the smallest
-    arrival delay, scheduled times and tail number; a missing value comes last.
+def version_order() -> Column:
+    """A struct whose minimum over a key's rows is its current version.
+
+    That is a row of the latest file. Where those differ, the smallest departure delay
+    counts, then the smallest arrival delay, scheduled times and tail number; a missing
+    value comes last.
     """
-    rows = typed.withColumns({c: F.when(finite(F.col(c)), F.col(c)) for c in ("dep_delay", "arr_delay")})
-    rest = ["dep_delay", "arr_delay", "sched_dep_time", "sched_arr_time", "tailnum"]
     newest_first = (-F.unix_micros("file_time")).alias("age")
-    ordered = F.struct(newest_first, *(x for c in rest for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))))
-    return rows.groupBy(*FLIGHT_KEY).agg(F.min(ordered).alias("_row")).select(*FLIGHT_KEY, *(f"_row.{c}" for c in rest))
+    return F.struct(newest_first, *(x for c in VERSION_VALUES for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))))
+
+
+def current_flights(typed: DataFrame) -> DataFrame:
+    """One row per flight key, its current version (:func:`version_order`), with delays that are numbers or NULL."""
+    rows = finite_delays(typed).groupBy(*FLIGHT_KEY).agg(F.min(version_order()).alias("_row"))
+    return rows.select(*FLIGHT_KEY, *(f"_row.{c}" for c in VERSION_VALUES))
 
 
 def delay_causes(flights: DataFrame) -> DataFrame:
