@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.parsing import finite
-from contrail.plans.bronze import bronze_frames
-from contrail.plans.silver import FLIGHT_KEY, clean_airports, date_rule_filter, typed_raw_flights
+from contrail.plans.airport_history import delivered_airports
+from contrail.plans.silver import FLIGHT_KEY, date_rule_filter, typed_raw_flights
 from contrail.plans.times import airport_zones, flight_times_utc
 from contrail.session import stored
+from contrail.sources.raw import read_raw_airports
 from contrail.sources.zones import zone_offsets
 
 _DAY = 86400
@@ -56,19 +57,20 @@ def carrier_delay_causes(spark: SparkSession, source: str) -> DataFrame:
     return delay_causes(current_flights(date_rule_filter(typed_raw_flights(spark, source))))
 
 
-def inbound_arrivals(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """``departures`` with ``inbound``: when the aircraft's latest scheduled leg to the airport really arrived.
+def inbound_legs(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """``departures`` with ``inbound``: the aircraft's latest scheduled leg to the airport, and when it ``arrived``.
 
-    ``departures`` has ``tail``, ``airport``, ``at`` (seconds) and ``leg``, a number of the
+    ``departures`` has ``tail``, ``airport``, ``at`` (seconds) and ``leg``, which identifies the
     flight; ``arrivals`` has the same and ``arrived``. The leg is the one scheduled last at
-    or before the departure, of several the one that arrived last, and never the flight
-    itself. The search runs within a day; only departures without an arrival that day
+    or before the departure, of several the one that arrived last, then the smallest, and never the
+    flight itself. The search runs within a day; only departures without an arrival that day
     look at the last arrival of an earlier one. So a tail number shared by many rows
     is spread over its days.
     """
     spot = ["tail", "airport", "day"]
     day = F.floor(F.col("at") / _DAY).alias("day")
-    legs = F.slice(F.sort_array(F.collect_list(F.struct("arrived", "leg")), asc=False), 1, 2)
+    last_first = F.struct((-F.col("arrived")).alias("order"), "leg", "arrived")
+    legs = F.slice(F.sort_array(F.collect_list(last_first)), 1, 2)
     landed = arrivals.select("*", day).groupBy(*spot, "at").agg(legs.alias("legs"))
     kind = landed.schema["legs"].dataType
     mine = departures.select("*", day)
@@ -80,32 +82,58 @@ def inbound_arrivals(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
     upto, earlier = (F.last("legs", ignorenulls=True).over(in_day.rangeBetween(Window.unboundedPreceding, k)) for k in (0, -1))
     other = F.filter("upto", lambda x: x["leg"] != F.col("leg"))
     seen = both.select("*", upto.alias("upto"), earlier.alias("earlier")).filter("leaves")
-    seen = seen.withColumn("inbound", F.coalesce(F.get(other, 0)["arrived"], F.get("earlier", 0)["arrived"]))
+    seen = seen.withColumn("inbound", F.coalesce(F.get(other, 0), F.get("earlier", 0)))
     # The last arrival of each day, carried to the days after it.
     last = landed.groupBy(*spot).agg(F.max(F.struct("at", "legs"))["legs"].alias("last"))
     days = last.unionByName(mine.select(*spot, F.lit(None).cast(kind).alias("last")).distinct()).groupBy(*spot).agg(F.max("last").alias("last"))
     past = Window.partitionBy("tail", "airport").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = days.select(*spot, F.get(F.last("last", ignorenulls=True).over(past), 0)["arrived"].alias("carried")).filter(F.col("carried").isNotNull())
+    carried = days.select(*spot, F.get(F.last("last", ignorenulls=True).over(past), 0).alias("carried")).filter(F.col("carried").isNotNull())
     return seen.join(carried, spot, "left").select(*departures.columns, F.coalesce("inbound", "carried").alias("inbound"))
 
 
-def knock_on_delay(flights: DataFrame, times: DataFrame) -> DataFrame:
-    """Minutes of departure delay per carrier and month, and those spent waiting for the aircraft.
+def inbound_arrivals(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """:func:`inbound_legs` with only the arrival time of the leg in ``inbound``."""
+    return inbound_legs(departures, arrivals).withColumn("inbound", F.col("inbound.arrived"))
 
-    ``times`` has the UTC times of ``flights`` by key.
+
+def flight_times(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    """The current flights of a source folder, and their UTC times, stored.
+
+    Local times that a change of clocks skips or repeats are missing. Where the lookup
+    disagrees about an airport, its first name and zone count.
+    """
+    flights = current_flights(date_rule_filter(typed_raw_flights(spark, source)))
+    lookup = delivered_airports(read_raw_airports(spark, source).withColumn("file_time", F.lit(0).cast("timestamp")))
+    zones = airport_zones(lookup.withColumnRenamed("airport_code", "faa"), zone_offsets(spark))
+    times = flight_times_utc(flights.withColumn("dep_time", F.lit(None).cast("int")), zones, exact=True, keep=["dep_delay"])
+    # Departures and arrivals both start from the times, so they are worked out once.
+    return flights, stored(times, "flight-times")
+
+
+def aircraft_waits(times: DataFrame) -> DataFrame:
+    """Delayed departures that waited for their aircraft: ``leg``, its ``inbound`` leg and the minutes of ``wait``.
+
+    A leg is a struct of the flight key, which sorts by it, missing values last.
     """
-    seconds = lambda c: F.unix_micros(c) / 1e6
-    legs = times.filter(F.col("tailnum").isNotNull()).withColumn("leg", F.xxhash64(*FLIGHT_KEY))
+    key = F.struct("year", "month", "day", F.col("carrier").isNull().alias("no_carrier"), "carrier", F.col("flight").isNull().alias("no_flight"), "flight", "origin", "dest")
+    legs = times.filter(F.col("tailnum").isNotNull()).select("*", key.alias("leg"))
     arrivals = legs.filter(F.col("arr_utc").isNotNull() & F.col("dest").isNotNull()).select(
-        F.col("tailnum").alias("tail"), F.col("dest").alias("airport"), F.unix_seconds("sched_arr_utc").alias("at"), "leg", seconds("arr_utc").alias("arrived")
+        F.col("tailnum").alias("tail"), F.col("dest").alias("airport"), F.unix_seconds("sched_arr_utc").alias("at"), "leg",
+        (F.unix_micros("arr_utc") / 1e6).alias("arrived"),
     )
     late = legs.filter((F.col("dep_delay") > 0) & F.col("sched_dep_utc").isNotNull() & F.col("origin").isNotNull()).select(
-        F.col("tailnum").alias("tail"), F.col("origin").alias("airport"), F.unix_seconds("sched_dep_utc").alias("at"), "leg", "dep_delay", "carrier", "year", "month"
-    )
-    wait = F.least(F.greatest((F.col("inbound") - F.col("at")) / 60, F.lit(0.0)), F.col("dep_delay"))
-    waits = inbound_arrivals(late, arrivals).groupBy("carrier", "year", "month").agg(
-        F.sum(F.when(wait > 0, 1).otherwise(0)).alias("waiting"), F.sum(F.coalesce(wait, F.lit(0.0))).alias("waited")
+        F.col("tailnum").alias("tail"), F.col("origin").alias("airport"), F.unix_seconds("sched_dep_utc").alias("at"), "leg", "dep_delay"
     )
+    wait = F.least((F.col("inbound.arrived") - F.col("at")) / 60, F.col("dep_delay"))
+    return inbound_legs(late, arrivals).select("leg", F.col("inbound.leg").alias("inbound"), wait.alias("wait")).filter("wait > 0")
+
+
+def knock_on_delay(flights: DataFrame, times: DataFrame) -> DataFrame:
+    """Minutes of departure delay per carrier and month, and those spent waiting for the aircraft.
+
+    ``times`` has the UTC times of ``flights`` by key.
+    """
+    waits = aircraft_waits(times).groupBy("leg.carrier", "leg.year", "leg.month").agg(F.count(F.lit(1)), F.sum("wait"))
     months = flights.filter("dep_delay > 0").groupBy("carrier", "year", "month").agg(
         F.count(F.lit(1)).alias("delayed_flights"), F.sum("dep_delay").alias("dep_delay_minutes")
     )
@@ -121,8 +149,42 @@ def knock_on_delay(flights: DataFrame, times: DataFrame) -> DataFrame:
 
 def late_aircraft_delay(spark: SparkSession, source: str) -> DataFrame:
     """How much of each carrier's departure delay was waiting for an aircraft still on its way in."""
-    flights = current_flights(date_rule_filter(typed_raw_flights(spark, source)))
-    zones = airport_zones(clean_airports(bronze_frames(spark, source)["airports"]), zone_offsets(spark))
-    times = flight_times_utc(flights.withColumn("dep_time", F.lit(None).cast("int")), zones, exact=True, keep=["dep_delay"])
-    # Departures and arrivals both start from the times, so they are worked out once.
-    return knock_on_delay(flights, stored(times, "flight-times"))
+    return knock_on_delay(*flight_times(spark, source))
+
+
+def delay_roots(waits: DataFrame) -> DataFrame:
+    """:func:`aircraft_waits` with ``root``, the first leg up the chain that did not wait itself.
+
+    In each round every flight takes over the pointer of the leg that it points to, so
+    chains halve: one of a thousand legs takes ten rounds. Flights whose chain runs in a circle,
+    which takes legs of no scheduled duration, have no root. They are what is left once
+    a round settles no flight.
+    """
+    waiting = waits.select(F.col("leg").alias("root"), F.lit(True).alias("waits"))
+    pointers = waits.select("leg", "wait", F.col("inbound").alias("root"))
+    step = stored(pointers.join(waiting, "root", "left").select("leg", "wait", "root", F.col("waits").isNull().alias("settled")), "delay-roots")
+    settled, moving = step.filter("settled"), step.filter("not settled")
+    left, before = moving.count(), None
+    while left and left != before:
+        ahead = settled.union(moving).select(F.col("leg").alias("_leg"), F.col("root").alias("_root"), F.col("settled").alias("_settled"))
+        moved = moving.join(ahead, F.col("root") == F.col("_leg")).select("leg", "wait", F.col("_root").alias("root"), F.col("_settled").alias("settled"))
+        step = stored(moved, "delay-roots")
+        settled, moving = settled.union(step.filter("settled")), step.filter("not settled")
+        left, before = moving.count(), left
+    return settled.drop("settled").union(moving.select("leg", "wait", F.lit(None).cast(moving.schema["root"].dataType)))
+
+
+def delay_by_root_airport(roots: DataFrame) -> DataFrame:
+    """Per airport: the legs from it that began a chain of late flights, and the flights and minutes that waited."""
+    per_root = roots.groupBy("root").agg(F.count(F.lit(1)).alias("flights"), F.sum("wait").alias("minutes"))
+    return per_root.groupBy(F.col("root.origin").alias("root_airport")).agg(
+        F.count("root").alias("root_flights"),
+        F.sum("flights").alias("knock_on_flights"),
+        F.sum("minutes").alias("knock_on_minutes"),
+    )
+
+
+def delay_root_airports(spark: SparkSession, source: str) -> DataFrame:
+    """Where chains of late flights began, each flight waiting for the aircraft of the one before."""
+    _, times = flight_times(spark, source)
+    return delay_by_root_airport(delay_roots(stored(aircraft_waits(times), "aircraft-waits")))

@@ -36,3 +36,28 @@ def test_causes_add_up_and_waiting_is_part_of_the_delay(spark, data_root):
     assert sum(r.waiting_flights for r in rows) > 0
     flights = D.current_flights(D.date_rule_filter(D.typed_raw_flights(spark, source)))
     assert sum(r.delayed_flights for r in rows) == flights.filter("dep_delay > 0").count()
+
+
+def test_chains_are_traced_to_the_leg_that_did_not_wait(spark):
+    r = random.Random(5)
+    inbound = {k: r.randint(k // 2, k - 1) for k in range(1, 40)}
+    # One long chain, a circle of three and a flight behind it; 0 and 100 did not wait.
+    inbound |= {k: k - 1 for k in range(101, 140)} | {200: 201, 201: 202, 202: 200, 203: 200}
+    leg = "struct<origin: string, flight: int, dest: string>"
+    name = lambda k: (f"A{k % 3}", k, None)
+    rows = [(name(k), name(j), float(k)) for k, j in inbound.items()]
+    roots = D.delay_roots(spark.createDataFrame(rows, f"leg {leg}, inbound {leg}, wait double"))
+    got = {x.leg.flight: x.root and x.root.flight for x in roots.collect()}
+    assert got == {k: 0 if k < 100 else 100 if k < 200 else None for k in inbound}
+    table = {x.root_airport: tuple(x)[1:] for x in D.delay_by_root_airport(roots).collect()}
+    total = lambda lo, hi: float(sum(range(lo, hi)))
+    assert table == {"A0": (1, 39, total(1, 40)), "A1": (1, 39, total(101, 140)), None: (0, 4, total(200, 204))}
+
+
+def test_root_airports_account_for_every_waiting_flight(spark, data_root):
+    for folder in ("sf0.001", "odd"):
+        source = os.path.join(data_root, folder)
+        roots, months = D.delay_root_airports(spark, source).collect(), D.late_aircraft_delay(spark, source).collect()
+        assert sum(x.knock_on_flights for x in roots) == sum(x.waiting_flights for x in months)
+        assert sum(x.knock_on_minutes for x in roots) == pytest.approx(sum(x.late_aircraft_minutes for x in months))
+        assert all(x.root_flights <= x.knock_on_flights for x in roots)
