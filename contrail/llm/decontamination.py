@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.frames import fresh, window_hashes
+from contrail.llm.frames import fresh
 
 #: Template words in a window, and windows of a question that a document must share.
 WIDTH, MIN_WINDOWS = 8, 5
@@ -63,16 +63,48 @@ def template(words: str, named: bool = False) -> Column:
     return F.expr(f"transform({words}, w -> if(w < '{_NUMBER}' or w >= '{_END}', w, if(w < '{_POINT}', left(w, 1), if(w >= '{_FIRST}', {first}, w))))")
 
 
+def _halves(width: int) -> tuple[int, int]:
+    """The length of the two runs that together cover one of ``width`` words, and where the second begins."""
+    return (width + 1) // 2, width // 2
+
+
+def run_hash(words: str, width: int, named: bool = False) -> Column:
+    """The hash of the template of ``width`` slot words, as :func:`_windows` gives it to each window."""
+    shape = template(words, named)
+
+    def of(at: int, length: int) -> Column:
+        if length == 1:
+            return F.xxhash64(F.get(shape, at))
+        half, shift = _halves(length)
+        return F.xxhash64(of(at, half), of(at + shift, half))
+
+    return of(0, width)
+
+
+def _hash_runs(df: DataFrame, columns: list[str], width: int) -> DataFrame:
+    """``df`` with the word hashes in each of the array ``columns`` replaced by those of all runs of ``width`` words.
+
+    The hash of a run is that of the hashes of its halves, so a run costs one step for each
+    doubling of its length instead of one for each word.
+    """
+    if width == 1:
+        return df
+    half, shift = _halves(width)
+    df = _hash_runs(df, columns, half)
+    rest = lambda c: F.greatest(F.size(c) - shift, F.lit(0))
+    return df.withColumns({c: F.zip_with(F.slice(c, 1, rest(c)), F.slice(c, shift + 1, rest(c)), lambda a, b: F.xxhash64(a, b)) for c in columns})
+
+
 def _windows(df: DataFrame, width: int, *keep: str) -> DataFrame:
     """``keep`` with ``at`` and ``hash`` of each window of ``width`` words of ``text``.
 
     Nothing else stands beside the windows: Spark copies such columns for each of them.
     """
     words = df.filter(F.col("text").isNotNull()).select(*keep, slot_words(F.col("text")).alias("words"))
-    shapes = words.select(*keep, template("words").alias("plain"), template("words", named=True).alias("named"))
+    each = lambda named: F.transform(template("words", named), lambda w: F.xxhash64(w))
+    hashes = _hash_runs(words.select(*keep, each(False).alias("_plain"), each(True).alias("_named")), ["_plain", "_named"], width)
     # The second hash of a window is NULL where it equals the first.
     other = F.zip_with("_plain", "_named", lambda a, b: F.when(a != b, b))
-    hashes = shapes.select(*keep, window_hashes("plain", width).alias("_plain"), window_hashes("named", width).alias("_named"))
     both = hashes.select(*keep, F.size("_plain").alias("_n"), F.concat("_plain", other).alias("_both"))
     return both.select(*keep, "_n", F.posexplode_outer("_both").alias("at", "hash")).filter("hash is not null").select(*keep, F.expr("at % _n").alias("at"), "hash")
 
@@ -90,7 +122,7 @@ def _with_words(windows: DataFrame, df: DataFrame, width: int, key: str, name: s
     found = windows.join(texts, F.col(key).eqNullSafe(F.col("_key")))
     found = found.withColumn(name, F.slice("_words", F.col("at") + 1, width)).drop("_key", "_words")
     # Rows that share a key have several texts: keep the one that the window is from.
-    return found.filter(F.col("hash").isin(F.xxhash64(template(name)), F.xxhash64(template(name, named=True))))
+    return found.filter(F.col("hash").isin(run_hash(name, width), run_hash(name, width, named=True)))
 
 
 def _consistent(slots: Column) -> Column:
@@ -124,7 +156,7 @@ def _find(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
     is_slot = lambda w: (w >= _NUMBER) & (w < _POINT)
     may_be_name = lambda w: (w >= _FIRST) & (w < _END)
     value = lambda w: F.when(((w >= _NAME) & (w < _UNIT)) | may_be_name(w), F.substring(w, 2, 1 << 30)).otherwise(w)
-    as_name = F.col("hash") != F.xxhash64(template("asked"))
+    as_name = F.col("hash") != run_hash("asked", width)
     asked = (
         _with_words(_windows(items, width, "item").checkpoint(), items, width, "item", "asked")
         .filter(F.size(F.filter(F.array_distinct("asked"), lambda w: ~is_slot(w) & ~(as_name & may_be_name(w)))) >= MIN_WORDS)
