@@ -124,7 +124,8 @@ def aircraft_waits(times: DataFrame) -> DataFrame:
     late = legs.filter((F.col("dep_delay") > 0) & F.col("sched_dep_utc").isNotNull() & F.col("origin").isNotNull()).select(
         F.col("tailnum").alias("tail"), F.col("origin").alias("airport"), F.unix_seconds("sched_dep_utc").alias("at"), "leg", "dep_delay"
     )
-    wait = F.least((F.col("inbound.arrived") - F.col("at")) / 60, F.col("dep_delay"))
+    # Without an inbound leg, greatest() gives 0.
+    wait = F.least(F.greatest((F.col("inbound.arrived") - F.col("at")) / 60, F.lit(0.0)), F.col("dep_delay"))
     return inbound_legs(late, arrivals).select("leg", F.col("inbound.leg").alias("inbound"), wait.alias("wait")).filter("wait > 0")
 
 

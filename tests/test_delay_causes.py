@@ -1,5 +1,6 @@
 """Inbound aircraft against a search through all legs; legs are made up."""
 
+import datetime as dt
 import os
 import random
 
@@ -61,3 +62,14 @@ def test_root_airports_account_for_every_waiting_flight(spark, data_root):
         assert sum(x.knock_on_flights for x in roots) == sum(x.waiting_flights for x in months)
         assert sum(x.knock_on_minutes for x in roots) == pytest.approx(sum(x.late_aircraft_minutes for x in months))
         assert all(x.root_flights <= x.knock_on_flights for x in roots)
+
+
+def test_only_flights_with_an_inbound_leg_wait(spark):
+    t = lambda hour: dt.datetime(2024, 1, 5, hour, tzinfo=dt.timezone.utc)
+    rows = [
+        (2024, 1, 5, "AA", 1, "X", "Y", t(1), t(3), t(5), "T", 20.0),
+        (2024, 1, 5, "AA", 2, "Y", "Z", t(4), t(6), t(7), "T", 90.0),
+    ]
+    key = "year int, month int, day int, carrier string, flight int, origin string, dest string"
+    times = spark.createDataFrame(rows, f"{key}, sched_dep_utc timestamp, sched_arr_utc timestamp, arr_utc timestamp, tailnum string, dep_delay double")
+    assert [(r.leg.flight, r.inbound.flight, r.wait) for r in D.aircraft_waits(times).collect()] == [(2, 1, 60.0)]
