@@ -5,10 +5,12 @@ consistent weighted sampling keeps one shingle per bin, so that two documents
 keep the same one with a probability equal to their weighted Jaccard similarity.
 Documents that agree on all samples of a band meet in a bucket. Each bucket names
 one hub, the member that meets most other documents in all its buckets, and the
-others are compared with it. Members that are in different groups afterwards go on
-with more hubs, until every two members of a bucket are in one group or were
-compared. Work therefore grows with the number of documents, not with the pairs in
-a group; only members of a bucket that are unlike each other are compared in pairs.
+others are compared with it. Where members are in different groups afterwards, they
+meet again in buckets of their rarest shingles: every two documents that are similar
+enough share one of those, while versions of one text that have drifted apart seldom
+do. These buckets go on with more hubs, until every two members are in one group or
+were compared. Work therefore grows with the number of documents, not with the pairs
+in a group.
 
 Sampling in bins follows Li, Li and Zhang, "Re-randomized densification for one
 permutation hashing and bin-wise consistent weighted sampling" (2019).
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm import textbytes as tb
@@ -199,18 +201,62 @@ def _comparer(idf: np.ndarray, similarity: float):
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The ``(key, node, part)`` rows of buckets whose members are in several parts, with the bucket's size ``n``."""
+    """The rows of buckets whose members are in several parts, with the bucket's size ``n``."""
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("part").alias("least"), F.max("part").alias("most"))
     return stored(members.join(sizes.filter("least != most").select("key", "n"), "key"))
 
 
+def _lister(idf: np.ndarray):
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in tb.blocks(batch.column(2)):
+                rows, ids, times = shingles(block)
+                weights = times * idf[_df_slot(ids)]
+                total = np.bincount(rows, weights, len(block))[rows]
+                text = batch.select([0, 1]).take(pa.array(block.first + rows))
+                yield pa.RecordBatch.from_arrays([*text.columns, pa.array(total), pa.array(ids.astype(np.int64)), pa.array(weights)], ["node", "part", "weight", "key", "own"])
+
+    return spell
+
+
+def _texts_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One row of each text in ``nodes``, with the other columns of ``nodes``."""
+    if nodes.count() <= BROADCAST_NODES:
+        nodes = F.broadcast(nodes)
+    return texts.join(nodes, "node").dropDuplicates(["node"])
+
+
+def _needed(other: str, similarity: float) -> Column:
+    """What two texts of the weights ``weight`` and ``other`` must share to be similar enough."""
+    return (F.col("weight") + F.col(other)) * (similarity / (1 + similarity) * (1 - 1e-9))
+
+
+def _by_rare_shingles(members: DataFrame, texts: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
+    """The texts of ``members`` in a bucket for each of their rarest shingles; ``rest`` is what it and later ones weigh.
+
+    If two texts list their shingles in the same order, all they share is in the rest from
+    the first common one on. So similar texts meet in a bucket where both have enough left.
+    With the rarest first, few others do.
+    """
+    nodes = stored(members.select("node", "part").distinct())
+    listed = stored(_texts_of(texts, nodes).select("node", "part", "text").mapInArrow(_lister(idf), "node bigint, part bigint, weight double, key bigint, own double"))
+    spread = listed.groupBy("key").agg(F.count(F.lit(1)).alias("spread"))
+    later = Window.partitionBy("node").orderBy(F.desc("spread"), F.desc("key"))
+    rare = listed.join(spread, "key").withColumn("rest", F.sum("own").over(later)).filter((F.col("spread") > 1) & (F.col("rest") >= F.col("weight") * (similarity - 1e-9)))
+    rare = stored(rare.select("key", "node", "part", "weight", "rest"))
+    # A text needs a partner that is small enough for what is left of it.
+    least = rare.groupBy("key").agg(F.min("weight").alias("least_weight"))
+    return _unsettled(rare.join(least, "key").filter(F.col("rest") >= _needed("least_weight", similarity)).drop("least_weight"))
+
+
 def _hubs(members: DataFrame, many: int) -> DataFrame:
-    """``(key, hub, hub_part)``: the member of each bucket that meets most others, or about ``many`` drawn by hash."""
+    """The member of each bucket that meets most others, or about ``many`` drawn by hash; columns but ``key`` are named for the hub."""
     if many > 1:
-        return members.filter(F.pmod(F.xxhash64("node", "key"), F.col("n")) < many).select("key", F.col("node").alias("hub"), F.col("part").alias("hub_part"))
-    fame = members.groupBy("node").agg(F.sum(F.log2("n")).alias("fame"))
-    hubs = members.join(fame, "node").groupBy("key").agg(F.max(F.struct("fame", "node", "part")).alias("hub"))
-    return hubs.select("key", F.col("hub.node").alias("hub"), F.col("hub.part").alias("hub_part"))
+        hubs = members.filter(F.pmod(F.xxhash64("node", "key"), F.col("n")) < many)
+    else:
+        fame = members.groupBy("node").agg(F.sum(F.log2("n")).alias("fame"))
+        hubs = members.join(fame, "node").groupBy("key").agg(F.max(F.struct("fame", "node", "part", "weight", "rest")).alias("_hub")).select("key", "_hub.*")
+    return hubs.select("key", F.col("node").alias("hub"), *(F.col(c).alias(f"hub_{c}") for c in ("part", "weight", "rest")))
 
 
 def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -223,20 +269,20 @@ def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     signed = texts.mapInArrow(_signer(idf), "node bigint, keys array<bigint>, signature binary").dropDuplicates(["node"]).checkpoint()
     signatures = signed.select("node", "signature")
     members = _unsettled(signed.select(F.explode("keys").alias("key"), "node", F.col("node").alias("part")))
+    # Nothing is known yet of what the members of a bucket share.
+    members = members.withColumns({"weight": F.lit(0.0), "rest": F.lit(0.0)})
     parts, many = None, 1
     while True:
         hubs = stored(_hubs(members, many))
-        pairs = members.join(hubs, "key").filter("part != hub_part").select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")).distinct()
+        near = (F.col("part") != F.col("hub_part")) & (F.least("rest", "hub_rest") >= _needed("hub_weight", similarity))
+        pairs = members.join(hubs, "key").filter(near).select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")).distinct()
         likely = stored(
             pairs.join(signatures, "node")
             .join(signatures.toDF("hub", "other"), "hub")
             .select("node", "hub", "signature", "other")
             .mapInArrow(_agreeing, "node bigint, hub bigint")
         )
-        wanted = stored(likely.select("node").union(likely.select("hub")).distinct())
-        if wanted.count() <= BROADCAST_NODES:
-            wanted = F.broadcast(wanted)
-        own = texts.join(wanted, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
+        own = _texts_of(texts, stored(likely.select("node").union(likely.select("hub")).distinct())).checkpoint()
         found = stored(
             likely.join(own, "node")
             .join(own.toDF("hub", "other"), "hub")
@@ -244,8 +290,10 @@ def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
             .mapInArrow(_comparer(idf, similarity), "src bigint, dst bigint")
         )
         parts = connected_components(found if parts is None else parts.toDF("src", "dst").union(found))
-        rest = members.join(hubs.select("key", F.col("hub").alias("node")), ["key", "node"], "left_anti")
-        members = _unsettled(rest.join(parts, F.col("node") == F.col("v"), "left").select("key", "node", F.coalesce("component", "node").alias("part")))
+        others = members.join(hubs.select("key", F.col("hub").alias("node")), ["key", "node"], "left_anti")
+        members = _unsettled(others.join(parts, F.col("node") == F.col("v"), "left").select("key", "node", F.coalesce("component", "node").alias("part"), "weight", "rest"))
+        if many == 1 and not members.isEmpty():
+            members = _by_rare_shingles(members, texts, idf, similarity)
         if members.isEmpty():
             return parts
         many *= MORE_HUBS

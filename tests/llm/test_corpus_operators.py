@@ -152,6 +152,30 @@ def test_copies_that_are_unlike_their_hub_still_meet(spark, monkeypatch):
     assert group == {i: i - i % 7 for i in range(len(texts))}
 
 
+def test_versions_that_drifted_apart_are_not_compared_in_pairs(spark, monkeypatch):
+    # With one bucket for all texts, only their shingles tell which ones may be similar.
+    monkeypatch.setattr(near_duplicates, "band_keys", lambda signature: np.ones((len(signature), 1), np.uint64))
+    words = prose(1, 300).split()
+    texts = []
+    for a in range(12):
+        for b in range(a):
+            version = list(words)
+            for place in (a, b):
+                version[24 * place + 4 : 24 * place + 12] = [f"new{a}x{b}x{place}x{k}" for k in range(8)]
+            texts.append(" ".join(version))
+    compared, agreeing = spark.sparkContext.accumulator(0), near_duplicates._agreeing
+
+    def counted(batches):
+        for batch in batches:
+            compared.add(batch.num_rows)
+            yield from agreeing(iter([batch]))
+
+    monkeypatch.setattr(near_duplicates, "_agreeing", counted)
+    group = {r.doc_id: r.group_id for r in near_duplicates.group_near_duplicates(documents(spark, texts + [texts[40] + " end"])).collect()}
+    assert group == {i: i for i in range(len(texts))} | {len(texts): 40}
+    assert len(texts) <= compared.value < 4 * len(texts)
+
+
 def test_one_row_of_each_group_stays_also_of_repeated_rows(spark):
     a, b, c = (prose(i, 60) for i in range(3))
     rows = [(1, a), (1, a), (2, a + " more"), (1, b), (3, b), (4, None), (4, None), (5, c), (None, c)]
