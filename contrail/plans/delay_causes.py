@@ -96,8 +96,8 @@ def inbound_arrivals(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
     return inbound_legs(departures, arrivals).withColumn("inbound", F.col("inbound.arrived"))
 
 
-def flight_times(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    """The current flights of a source folder, and their UTC times, stored.
+def flight_times(spark: SparkSession, source: str) -> DataFrame:
+    """The current flights of a source folder with their UTC times and departure delay, stored.
 
     Local times that a change of clocks skips or repeats are missing. Where the lookup
     disagrees about an airport, its first name and zone count.
@@ -106,8 +106,8 @@ def flight_times(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame
     lookup = delivered_airports(read_raw_airports(spark, source).withColumn("file_time", F.lit(0).cast("timestamp")))
     zones = airport_zones(lookup.withColumnRenamed("airport_code", "faa"), zone_offsets(spark))
     times = flight_times_utc(flights.withColumn("dep_time", F.lit(None).cast("int")), zones, exact=True, keep=["dep_delay"])
-    # Departures and arrivals both start from the times, so they are worked out once.
-    return flights, stored(times, "flight-times")
+    # Departures, arrivals and monthly sums all start from here, so flights are read and deduplicated once.
+    return stored(times, "flight-times")
 
 
 def aircraft_waits(times: DataFrame) -> DataFrame:
@@ -129,13 +129,10 @@ def aircraft_waits(times: DataFrame) -> DataFrame:
     return inbound_legs(late, arrivals).select("leg", F.col("inbound.leg").alias("inbound"), wait.alias("wait")).filter("wait > 0")
 
 
-def knock_on_delay(flights: DataFrame, times: DataFrame) -> DataFrame:
-    """Minutes of departure delay per carrier and month, and those spent waiting for the aircraft.
-
-    ``times`` has the UTC times of ``flights`` by key.
-    """
+def knock_on_delay(times: DataFrame) -> DataFrame:
+    """Minutes of departure delay per carrier and month, and those spent waiting for the aircraft."""
     waits = aircraft_waits(times).groupBy("leg.carrier", "leg.year", "leg.month").agg(F.count(F.lit(1)), F.sum("wait"))
-    months = flights.filter("dep_delay > 0").groupBy("carrier", "year", "month").agg(
+    months = times.filter("dep_delay > 0").groupBy("carrier", "year", "month").agg(
         F.count(F.lit(1)).alias("delayed_flights"), F.sum("dep_delay").alias("dep_delay_minutes")
     )
     w = waits.toDF("_c", "_y", "_m", "waiting", "waited")
@@ -150,7 +147,7 @@ def knock_on_delay(flights: DataFrame, times: DataFrame) -> DataFrame:
 
 def late_aircraft_delay(spark: SparkSession, source: str) -> DataFrame:
     """How much of each carrier's departure delay was waiting for an aircraft still on its way in."""
-    return knock_on_delay(*flight_times(spark, source))
+    return knock_on_delay(flight_times(spark, source))
 
 
 def delay_roots(waits: DataFrame) -> DataFrame:
@@ -187,5 +184,5 @@ def delay_by_root_airport(roots: DataFrame) -> DataFrame:
 
 def delay_root_airports(spark: SparkSession, source: str) -> DataFrame:
     """Where chains of late flights began, each flight waiting for the aircraft of the one before."""
-    _, times = flight_times(spark, source)
-    return delay_by_root_airport(delay_roots(stored(aircraft_waits(times), "aircraft-waits")))
+    waits = aircraft_waits(flight_times(spark, source))
+    return delay_by_root_airport(delay_roots(stored(waits, "aircraft-waits")))

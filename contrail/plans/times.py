@@ -9,6 +9,8 @@ per row; fixed offsets are plain arithmetic.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,11 +58,12 @@ def plus_minutes(ts: Column, minutes: Column) -> Column:
 
 def reads_once(ts: Column, hhmm: Column, zone_id: Column) -> Column:
     """Whether a zone's clock reads ``hhmm`` at an instant and not again when clocks are set back."""
-    local = F.from_utc_timestamp(ts, zone_id)
-    # Clocks are set back by half an hour, one or two hours.
-    shifts = F.array(*(F.lit(sign * minutes * 60) for minutes in (30, 60, 120) for sign in (-1, 1)))
-    again = F.exists(shifts, lambda s: F.from_utc_timestamp(F.timestamp_seconds(F.unix_seconds(ts) + s), zone_id) == local)
-    return zone_id.isNull() | ((F.unix_seconds(local) % 86400 == clock_minutes(hhmm) % 1440 * 60) & ~again)
+    local_after = lambda s: F.from_utc_timestamp(F.timestamp_seconds(F.unix_seconds(ts) + s), zone_id)
+    # Clocks are set back by half an hour, one or two hours. Where the clock ran on evenly for two hours
+    # on either side, nothing was skipped or repeated: two conversions then settle nearly every row.
+    even = F.unix_seconds(local_after(7200)) - F.unix_seconds(local_after(-7200)) == 14400
+    again = reduce(Column.__or__, (local_after(sign * minutes * 60) == local_after(0) for minutes in (30, 60, 120) for sign in (-1, 1)))
+    return zone_id.isNull() | even | ((F.unix_seconds(local_after(0)) % 86400 == clock_minutes(hhmm) % 1440 * 60) & ~again)
 
 
 def flight_times_utc(silver: DataFrame, zones: DataFrame, exact: bool = False, keep=()) -> DataFrame:
@@ -79,13 +82,14 @@ def flight_times_utc(silver: DataFrame, zones: DataFrame, exact: bool = False, k
     f = f.withColumn("sched_dep_utc", sched_dep)
     if exact:
         f = f.withColumn("sched_dep_utc", F.when(reads_once(F.col("sched_dep_utc"), F.col("sched_dep_time"), F.col("_oz")), F.col("sched_dep_utc")))
-    dest_day = utc_date(utc_to_local(F.col("sched_dep_utc"), F.col("_dz"), F.col("_dh")))
-    same_day = local_to_utc(wall_clock(dest_day, F.col("sched_arr_time")), F.col("_dz"), F.col("_dh"))
-    next_day = local_to_utc(wall_clock(F.date_add(dest_day, 1), F.col("sched_arr_time")), F.col("_dz"), F.col("_dh"))
+    # Each conversion is a column of its own, so that it runs once per flight.
+    f = f.withColumn("_day", utc_date(utc_to_local(F.col("sched_dep_utc"), F.col("_dz"), F.col("_dh"))))
+    f = f.withColumn("_same_day", local_to_utc(wall_clock(F.col("_day"), F.col("sched_arr_time")), F.col("_dz"), F.col("_dh")))
+    next_day = local_to_utc(wall_clock(F.date_add("_day", 1), F.col("sched_arr_time")), F.col("_dz"), F.col("_dh"))
     f = f.withColumn(
         "sched_arr_utc",
         F.when(F.col("sched_dep_utc").isNotNull(),
-               F.when(same_day >= F.col("sched_dep_utc"), same_day).otherwise(next_day)),
+               F.when(F.col("_same_day") >= F.col("sched_dep_utc"), F.col("_same_day")).otherwise(next_day)),
     )
     if exact:
         f = f.withColumn("sched_arr_utc", F.when(reads_once(F.col("sched_arr_utc"), F.col("sched_arr_time"), F.col("_dz")), F.col("sched_arr_utc")))

@@ -5,8 +5,10 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.plans import delay_causes as D
+from contrail.plans import times as T
 
 
 def test_the_inbound_leg_is_the_latest_other_one(spark):
@@ -73,3 +75,23 @@ def test_only_flights_with_an_inbound_leg_wait(spark):
     key = "year int, month int, day int, carrier string, flight int, origin string, dest string"
     times = spark.createDataFrame(rows, f"{key}, sched_dep_utc timestamp, sched_arr_utc timestamp, arr_utc timestamp, tailnum string, dep_delay double")
     assert [(r.leg.flight, r.inbound.flight, r.wait) for r in D.aircraft_waits(times).collect()] == [(2, 1, 60.0)]
+
+
+def test_flights_are_read_and_deduplicated_once(spark, data_root):
+    monthly = D.late_aircraft_delay(spark, os.path.join(data_root, "sf0.001"))
+    assert monthly.inputFiles() and not any("flight_rows" in f for f in monthly.inputFiles())
+
+
+@pytest.mark.parametrize("zone, day, hhmm, once", [
+    ("America/New_York", "2024-03-10", 230, False),
+    ("America/New_York", "2024-03-10", 330, True),
+    ("America/New_York", "2024-11-03", 130, False),
+    ("America/New_York", "2024-11-03", 230, True),
+    ("Australia/Lord_Howe", "2024-04-07", 145, False),
+    ("Australia/Lord_Howe", "2024-04-07", 215, True),
+    ("Asia/Tokyo", "2024-03-10", 2400, True),
+])
+def test_times_that_a_change_of_clocks_skips_or_repeats(spark, zone, day, hhmm, once):
+    clock, zone_id = F.lit(hhmm), F.lit(zone)
+    utc = F.to_utc_timestamp(T.wall_clock(F.to_date(F.lit(day)), clock), zone_id)
+    assert spark.range(1).select(T.reads_once(utc, clock, zone_id)).first()[0] is once
