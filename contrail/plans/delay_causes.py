@@ -71,7 +71,8 @@ def inbound_legs(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
     day = F.floor(F.col("at") / _DAY).alias("day")
     last_first = F.struct((-F.col("arrived")).alias("order"), "leg", "arrived")
     legs = F.slice(F.sort_array(F.collect_list(last_first)), 1, 2)
-    landed = arrivals.select("*", day).groupBy(*spot, "at").agg(legs.alias("legs"))
+    # Dealt out once; the groups per time and per day below both stay within that.
+    landed = arrivals.select("*", day).repartition(*spot).groupBy(*spot, "at").agg(legs.alias("legs"))
     kind = landed.schema["legs"].dataType
     mine = departures.select("*", day)
     empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in departures.schema.fields if f.name not in ("tail", "airport", "at")]
